@@ -13,7 +13,7 @@ import datetime as dt
 import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.commerce import ENTITIES, entity
@@ -48,25 +48,30 @@ def pack_rows(raw: DataFrame, entity_name: str, source_system: str, batch_id: st
     )
 
 
-def append_bronze(rows: DataFrame, bronze_path: str) -> dict[str, int]:
+def append_bronze(rows: DataFrame, bronze_path: str, batch_id: str, ingestion_date: dt.date) -> dict[str, int]:
     """Append bronze rows partitioned by ingestion date; rows landed per entity.
 
-    Counting rides on the write through an observation, so the input is read
-    once.
+    Counts are read back from the batch just written; the read is pruned to
+    its ingestion-date partition.
     """
-    obs = Observation("bronze_rows")
-    names = sorted(ENTITIES)
-    observed = rows.observe(
-        obs, *[F.count_if(F.col("entity") == n).alias(n) for n in names]
-    )
     (
-        observed.hint("rebalance", "ingestion_date")
+        rows.hint("rebalance", "ingestion_date")
         .write.mode("append")
         .partitionBy("ingestion_date")
         .parquet(bronze_path)
     )
-    got = obs.get
-    return {n: int(got.get(n, 0) or 0) for n in names}
+    spark = rows.sparkSession
+    landed = (
+        spark.read.schema(BRONZE_SCHEMA)
+        .parquet(bronze_path)
+        .where((F.col("ingestion_date") == F.lit(ingestion_date)) & (F.col("batch_id") == F.lit(batch_id)))
+        .groupBy("entity")
+        .agg(F.count(F.lit(1)).alias("rows"))
+        .collect()
+    )
+    counts = {n: 0 for n in sorted(ENTITIES)}
+    counts.update({r["entity"]: r["rows"] for r in landed})
+    return counts
 
 
 def landing_rows(
@@ -97,7 +102,7 @@ def ingest(
     if known_bronze is not None:
         landed_files = known_bronze.select("entity", "source_file").distinct()
         rows = rows.join(landed_files, ["entity", "source_file"], "left_anti").select(*BRONZE_COLUMNS)
-    return batch_id, append_bronze(rows, bronze_path)
+    return batch_id, append_bronze(rows, bronze_path, batch_id, ingestion_ts.date())
 
 
 def raw_tables_of(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:

@@ -55,7 +55,7 @@ def land_stream(
             F.to_date(F.lit(ts).cast("timestamp")).alias("ingestion_date"),
             F.lit(batch_id).alias("batch_id"),
         )
-        append_bronze(rows, bronze_path)
+        append_bronze(rows, bronze_path, batch_id, ts.date())
 
     run_to_end(stream.writeStream.foreachBatch(land), f"{store_root}/_streams/{stream_name}")
 
