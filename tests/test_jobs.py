@@ -132,3 +132,22 @@ def test_raw_to_gold_twice_keeps_silver(spark, sf001):
     assert set(counts1) == {"fact_orders", "daily_sales", "customer_lifetime_value", "payment_metrics", "funnel_metrics"}
     state1 = SilverStore(root).read_state(spark, ORDERS)
     assert counts1["fact_orders"] == state1.count()
+
+
+def test_key_broadcast_merge_equals_full_merge(spark, sf001):
+    from tidemark.operators.merge import merge_latest
+
+    stored = read_table(spark, sf001, "order_state").select(*ORDERS.typed_names, "ingestion_ts")
+    # Made-up increment: some stored keys with newer, older and tied versions, plus new keys.
+    sample = stored.limit(40)
+    incoming = (
+        sample.withColumn("updated_at", F.col("updated_at") + F.expr("INTERVAL 1 DAY") * (F.abs(F.hash("order_id")) % 3 - 1))
+        .withColumn("quantity", F.col("quantity") + 100)
+        .unionByName(sample.limit(5).withColumn("order_id", F.concat(F.col("order_id"), F.lit("-new"))))
+    )
+    cols = ORDERS.typed_names + ["ingestion_ts"]
+    order = ("updated_at", "ingestion_ts")
+    full = merge_latest(stored, incoming, "order_id", order, cols)
+    keyed = merge_latest(stored, incoming, "order_id", order, cols, incoming_keys=incoming.count())
+    assert _multiset(full, cols) == _multiset(keyed, cols)
+    assert keyed.count() == stored.count() + 5

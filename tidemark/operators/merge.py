@@ -1,8 +1,14 @@
 """Upserting incoming rows into a current-state table.
 
-Stored and incoming rows are unioned and the newest whole row per key wins,
+Stored and incoming rows are compared per key and the newest whole row wins,
 whichever side it is on; there are no deletes. Each key has at most one
 stored and one incoming row, so the rank-1 window never sees a large group.
+
+When the caller knows the increment holds few keys (a counted, bounded
+number), those keys are broadcast: stored rows with other keys pass straight
+through to the output with no shuffle, and only stored rows whose key is in
+the increment are ranked against it. Beyond that bound the whole stored table
+is shuffled and ranked with the increment.
 """
 
 from __future__ import annotations
@@ -14,6 +20,16 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.latest import latest_per_key
 
+# Incoming key counts up to this bound are broadcast (a few tens of MB of keys).
+BROADCAST_KEY_LIMIT = 1_000_000
+
+
+def _rank(stored: DataFrame, incoming: DataFrame, key: str, order_columns: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    s = stored.select(*columns).withColumn("_incoming", F.lit(0))
+    i = incoming.select(*columns).withColumn("_incoming", F.lit(1))
+    order = [F.col(c).desc_nulls_last() for c in order_columns] + [F.col("_incoming").desc()]
+    return latest_per_key(s.unionByName(i), key, order).drop("_incoming")
+
 
 def merge_latest(
     stored: DataFrame,
@@ -21,9 +37,18 @@ def merge_latest(
     key: str,
     order_columns: Sequence[str],
     columns: Sequence[str],
+    incoming_keys: int | None = None,
+    broadcast_key_limit: int = BROADCAST_KEY_LIMIT,
 ) -> DataFrame:
-    """Per key keep the row greatest by ``order_columns`` (NULL lowest); incoming wins ties."""
-    s = stored.select(*columns).withColumn("_incoming", F.lit(0))
-    i = incoming.select(*columns).withColumn("_incoming", F.lit(1))
-    order = [F.col(c).desc_nulls_last() for c in order_columns] + [F.col("_incoming").desc()]
-    return latest_per_key(s.unionByName(i), key, order).drop("_incoming")
+    """Per key keep the row greatest by ``order_columns`` (NULL lowest); incoming wins ties.
+
+    ``incoming_keys`` is the counted number of rows in ``incoming`` (one per
+    key); when it is within ``broadcast_key_limit`` the key-broadcast path is
+    taken.
+    """
+    if incoming_keys is None or incoming_keys > broadcast_key_limit:
+        return _rank(stored, incoming, key, order_columns, columns)
+    keys = F.broadcast(incoming.select(key).where(F.col(key).isNotNull()))
+    untouched = stored.join(keys, key, "left_anti").select(*columns)
+    touched = stored.join(keys, key, "left_semi")
+    return untouched.unionByName(_rank(touched, incoming, key, order_columns, columns))

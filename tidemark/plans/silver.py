@@ -153,6 +153,7 @@ def build_silver(
             spec.key,
             (spec.version, "ingestion_ts"),
             state_columns(spec),
+            incoming_keys=run.accepted_rows,
         )
         run.published = publish(merged, store.current(spec), spec.date_column, run_ts)
     finally:
