@@ -35,8 +35,13 @@ def raw_version_order(spec: EntitySpec) -> list[Column]:
 
 
 def bronze_version_order(spec: EntitySpec) -> list[Column]:
-    """Greatest version, then ingestion time, then payload text; NULL lowest."""
-    return [F.col(c).desc_nulls_last() for c in (spec.version, "ingestion_ts", "payload")]
+    """Greatest version, then ingestion time, then payload text; NULL lowest.
+
+    Landing path, batch and source system break any remaining tie, so the
+    choice is the same every time a partition is recomputed.
+    """
+    cols = (spec.version, "ingestion_ts", "payload", "source_file", "batch_id", "source_system")
+    return [F.col(c).desc_nulls_last() for c in cols]
 
 
 def latest_raw(typed: DataFrame, spec: EntitySpec) -> DataFrame:
