@@ -209,6 +209,29 @@ def ingest_row_counts(spark, tables_dir):
     return reduce(DataFrame.unionByName, parts)
 
 
+def landing_delay(typed_rows: DataFrame, spec: EntitySpec) -> DataFrame:
+    """Rows per whole days between a version's UTC date and its landing batch date."""
+    batch_date = F.to_date(F.regexp_extract("source_file", r"batch_date=([0-9]{4}-[0-9]{2}-[0-9]{2})", 1))
+    delay = F.datediff(batch_date, F.to_date(spec.version))
+    return (
+        typed_rows.select(delay.alias("delay_days"))
+        .where(F.col("delay_days").isNotNull())
+        .groupBy("delay_days")
+        .agg(F.count(F.lit(1)).alias("rows"))
+        .select(F.lit(spec.name).alias("entity"), F.col("delay_days").cast("int"), "rows")
+    )
+
+
+def landing_delay_histogram(spark, tables_dir):
+    """How late versions land: rows per entity and days from version date to batch date.
+
+    Sizes how far back an incremental run's mark should reach to catch late data.
+    """
+    use_utc(spark)
+    parts = [landing_delay(typed(spark, tables_dir, spec), spec) for spec in ENTITIES.values()]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def daily_sales_raw(spark, tables_dir):
     """Daily sales by state and category straight from the raw batches."""
     from tidemark.plans.gold import daily_sales, fact_orders
