@@ -36,9 +36,11 @@ def read_optional(spark: SparkSession, root: str, name: str, schema: str) -> Dat
     infer a schema without data files.
     """
     path = table_path(root, name)
+    declared = spark.createDataFrame([], schema).schema
     if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
+        return spark.createDataFrame([], declared)
     try:
-        return spark.read.schema(schema).parquet(path)
+        # Partition columns come back last; restore the declared column order.
+        return spark.read.schema(declared).parquet(path).select(*declared.fieldNames())
     except AnalysisException:
-        return spark.createDataFrame([], schema)
+        return spark.createDataFrame([], declared)

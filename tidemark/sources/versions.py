@@ -76,5 +76,8 @@ def read_current(spark: SparkSession, table_dir: str, schema: str | None = None)
         if schema is None:
             raise FileNotFoundError(f"no published version under {table_dir}")
         return spark.createDataFrame([], schema)
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(path)
+    if schema is None:
+        return spark.read.parquet(path)
+    declared = spark.createDataFrame([], schema).schema
+    # Partition columns come back last; restore the declared column order.
+    return spark.read.schema(declared).parquet(path).select(*declared.fieldNames())
