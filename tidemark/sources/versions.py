@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 MARKER = "_PUBLISHED"
 
 
-def _fs(spark: SparkSession, path: str):
+def hadoop_fs(spark: SparkSession, path: str):
+    """The Hadoop file system serving ``path`` and the path as a Hadoop ``Path``."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
@@ -32,7 +33,7 @@ def new_version_name(run_ts: dt.datetime | None = None) -> str:
 
 def current_version(spark: SparkSession, table_dir: str) -> str | None:
     """Path of the newest published version, or None when there is none."""
-    fs, root = _fs(spark, table_dir)
+    fs, root = hadoop_fs(spark, table_dir)
     if not fs.exists(root):
         return None
     jvm = spark.sparkContext._jvm
@@ -63,7 +64,7 @@ def publish(
         df.hint("rebalance", partition_by).write.mode("errorifexists").partitionBy(partition_by).parquet(path)
     else:
         df.hint("rebalance").write.mode("errorifexists").parquet(path)
-    fs, _ = _fs(spark, path)
+    fs, _ = hadoop_fs(spark, path)
     jvm = spark.sparkContext._jvm
     fs.create(jvm.org.apache.hadoop.fs.Path(f"{path}/{MARKER}"), False).close()
     return path

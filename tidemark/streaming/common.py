@@ -8,10 +8,8 @@ every sink here is idempotent per micro-batch, so a replay changes nothing.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tidemark.sources.tables import read_optional
-from tidemark.sources.versions import _fs
+from tidemark.sources.versions import hadoop_fs
 
 
 def stream_path(spark: SparkSession, path: str) -> str:
@@ -20,7 +18,7 @@ def stream_path(spark: SparkSession, path: str) -> str:
     The file source needs a folder or a glob; a single file is turned into a
     glob that matches only itself.
     """
-    fs, hpath = _fs(spark, path)
+    fs, hpath = hadoop_fs(spark, path)
     if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
         return f"{path[:-1]}[{path[-1]}]"
     return path
@@ -40,13 +38,3 @@ def run_to_end(writer, checkpoint: str):
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
     return query
-
-
-def already_done(spark: SparkSession, log_root: str, log_name: str, stream: str, epoch: int) -> bool:
-    """Whether a sink already committed this micro-batch (its epoch is logged)."""
-    done = read_optional(spark, log_root, log_name, "stream string, epoch long")
-    return done.where((F.col("stream") == stream) & (F.col("epoch") == epoch)).limit(1).count() > 0
-
-
-def log_done(spark: SparkSession, log_path: str, stream: str, epoch: int) -> None:
-    spark.createDataFrame([(stream, epoch)], "stream string, epoch long").write.mode("append").parquet(log_path)
