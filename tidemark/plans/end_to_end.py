@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tidemark.commerce import ENTITIES
 from tidemark.operators import quality
 from tidemark.plans.bronze import ingest, raw_tables_of, run_clock
+from tidemark.plans.concurrent import run_side_by_side
 from tidemark.plans.gold import build_gold
 from tidemark.plans.silver import SilverStore, build_silver
 from tidemark.session import new_run_folder, use_utc
@@ -75,8 +76,9 @@ def raw_to_gold(spark: SparkSession, tables_dir: str, store_root: str | None = N
     ingest(spark, raw_tables_of(spark, tables_dir), bronze_path, ingestion_ts=run_ts)
     bronze = spark.read.parquet(bronze_path)
     store = SilverStore(root)
-    for spec in ENTITIES.values():
-        build_silver(spark, spec, bronze, store, run_ts=run_ts)
+    run_side_by_side(
+        {spec.name: (lambda spec=spec: build_silver(spark, spec, bronze, store, run_ts=run_ts)) for spec in ENTITIES.values()}
+    )
     current = {spec.name: store.read_state(spark, spec) for spec in ENTITIES.values()}
     enforce_gate(gate_report({ENTITIES[n].state_table: (df, ENTITIES[n].key) for n, df in current.items()}))
     return build_gold(

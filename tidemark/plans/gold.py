@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.parsing import utc_date
+from tidemark.plans.concurrent import run_side_by_side
 from tidemark.session import new_run_folder, use_utc
 from tidemark.sources.tables import read_table
 from tidemark.sources.versions import publish
@@ -206,8 +207,14 @@ def build_gold(
         "payment_metrics": payment_metrics(payments, orders),
         "funnel_metrics": funnel_metrics(events),
     }
-    for name, df in derived.items():
-        published[name] = publish(df, f"{gold_root}/{name}", GOLD_PARTITIONS[name])
+    published.update(
+        run_side_by_side(
+            {
+                name: (lambda name=name, df=df: publish(df, f"{gold_root}/{name}", GOLD_PARTITIONS[name]))
+                for name, df in derived.items()
+            }
+        )
+    )
     return row_counts({name: spark.read.parquet(published[name]) for name in GOLD_TABLES})
 
 

@@ -34,6 +34,7 @@ from tidemark.operators.marks import (
 from tidemark.operators.merge import merge_latest
 from tidemark.operators.typed import parse_payload, type_raw
 from tidemark.plans.bronze import entity_rows, run_clock
+from tidemark.plans.concurrent import run_side_by_side
 from tidemark.session import new_run_folder, use_utc
 from tidemark.sources.tables import read_optional, read_table, table_path
 from tidemark.sources.versions import publish, read_current
@@ -240,11 +241,13 @@ def silver_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     store = SilverStore(new_run_folder(spark, "silver-all"))
     run_ts = run_clock()
-    runs = []
-    for spec in ENTITIES.values():
+
+    def job(spec):
         bronze, marks, stored = _inputs(spark, tables_dir, spec)
-        runs.append(build_silver(spark, spec, bronze, store, marks=marks, stored=stored, run_ts=run_ts))
-    return run_counts_frame(spark, runs)
+        return lambda: build_silver(spark, spec, bronze, store, marks=marks, stored=stored, run_ts=run_ts)
+
+    runs = run_side_by_side({spec.name: job(spec) for spec in ENTITIES.values()})
+    return run_counts_frame(spark, [runs[name] for name in ENTITIES])
 
 
 def silver_orders_first_load(spark: SparkSession, tables_dir: str) -> DataFrame:
