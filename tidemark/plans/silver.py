@@ -14,6 +14,7 @@ point can therefore simply be started again.
 from __future__ import annotations
 
 import datetime as dt
+import threading
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -40,6 +41,10 @@ from tidemark.sources.tables import read_optional, read_table, table_path
 from tidemark.sources.versions import publish, read_current
 from tidemark.spec import EntitySpec
 
+# Appends to the tables all entities share (report, marks) go one at a time:
+# two jobs committing into the same folder at once would clash.
+_SHARED_APPENDS = threading.Lock()
+
 REPORT_SCHEMA = (
     "entity string, total_rows long, accepted_rows long, rejected_rows long, violations long, report_date date"
 )
@@ -145,7 +150,8 @@ def build_silver(
 
         if run.rejected_rows:
             _quarantine(spark, spec, checked, store, run_date)
-        _report(spark, run, store, run_date)
+        with _SHARED_APPENDS:
+            _report(spark, run, store, run_date)
 
         incoming = quality.accepted(checked).withColumn("processed_ts", F.lit(run_ts).cast("timestamp"))
         merged = merge_latest(
@@ -162,7 +168,8 @@ def build_silver(
 
     new_mark = counts["new_mark"]
     if new_mark is not None and (stored_mark is None or new_mark > stored_mark):
-        append_mark(spark, store.marks, spec.mark_key, new_mark, run_ts)
+        with _SHARED_APPENDS:
+            append_mark(spark, store.marks, spec.mark_key, new_mark, run_ts)
         run.mark_micros = new_mark
     else:
         run.mark_micros = stored_mark
