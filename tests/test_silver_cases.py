@@ -144,3 +144,16 @@ def test_entity_without_rows_gives_zero_counts(spark):
     assert (run.total_rows, run.accepted_rows, run.rejected_rows, run.violations) == (0, 0, 0, 0)
     assert st.read_state(spark, ORDERS).count() == 0
     assert st.read_marks(spark).count() == 0
+
+
+def test_ingestion_lower_bound_prunes_old_bronze_partitions(spark):
+    st = store()
+    folder = tempfile.mkdtemp(prefix="bronze-") + "/bronze_log"
+    old = bronze(spark, [order("O1", "2025-09-02T00:00:00")], ingest=dt.datetime(2025, 9, 3, tzinfo=UTC), batch="b0")
+    new = bronze(spark, [order("O2", "2025-09-02T00:00:00")])
+    old.unionByName(new).write.partitionBy("ingestion_date").parquet(folder)
+    log = spark.read.parquet(folder)
+    build_silver(spark, ORDERS, log, st, ingested_since=T_INGEST.date())
+    assert [r["order_id"] for r in st.read_state(spark, ORDERS).collect()] == ["O2"]
+    plan = log.where(F.col("ingestion_date") >= F.lit(T_INGEST.date()))._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(ingestion_date" in plan

@@ -120,11 +120,17 @@ def build_silver(
     stored: DataFrame | None = None,
     mark_override_micros: int | None = None,
     run_ts: dt.datetime | None = None,
+    ingested_since: dt.date | None = None,
 ) -> SilverRun:
     """Run the incremental transform of one entity and publish its current table.
 
     ``marks`` and ``stored`` default to the store's own mark table and current
     version; ``mark_override_micros`` replaces the stored mark (backfill).
+
+    The mark compares a version inside the payload, so it cannot prune the
+    bronze scan. A caller who knows that no version at or after the mark was
+    ingested before some date can pass ``ingested_since``: the bronze log is
+    partitioned by ingestion date, so older partitions are then never read.
     """
     use_utc(spark)
     run_ts = run_ts or run_clock()
@@ -134,6 +140,8 @@ def build_silver(
     stored_mark = mark_micros(marks, spec.mark_key)
     mark = mark_override_micros if mark_override_micros is not None else stored_mark
 
+    if ingested_since is not None:
+        bronze = bronze.where(F.col("ingestion_date") >= F.lit(ingested_since))
     parsed = parse_payload(entity_rows(bronze, spec.name), spec)
     increment = since_mark(parsed, spec.version, mark)
     checked = quality.check(latest.latest_bronze(increment, spec), spec).persist(StorageLevel.MEMORY_AND_DISK)

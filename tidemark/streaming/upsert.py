@@ -47,10 +47,13 @@ def upsert_batch(spark: SparkSession, batch: DataFrame, spec: EntitySpec, root:
         new_rejects = rejects.join(known, [rejects[c].eqNullSafe(known[c]) for c in identity], "left_anti")
         new_rejects.write.mode("append").parquet(table_path(f"{root}/quarantine", spec.name))
 
-        incoming = latest.latest_raw(quality.accepted(checked), spec)
+        incoming = latest.latest_raw(quality.accepted(checked), spec).persist(StorageLevel.MEMORY_AND_DISK)
         order = [spec.version, "source_file", *spec.typed_names]
-        merged = merge_latest(read_current_rows(spark, root, spec), incoming, spec.key, order, columns)
+        merged = merge_latest(
+            read_current_rows(spark, root, spec), incoming, spec.key, order, columns, incoming_keys=incoming.count()
+        )
         publish(merged, current_path(root, spec), spec.date_column)
+        incoming.unpersist()
     finally:
         checked.unpersist()
 
