@@ -157,3 +157,12 @@ def test_ingestion_lower_bound_prunes_old_bronze_partitions(spark):
     assert [r["order_id"] for r in st.read_state(spark, ORDERS).collect()] == ["O2"]
     plan = log.where(F.col("ingestion_date") >= F.lit(T_INGEST.date()))._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(ingestion_date" in plan
+
+
+def test_quarantine_total_counts_every_entity(spark):
+    st = store()
+    assert st.quarantine_total(spark) == 0
+    build_silver(spark, ORDERS, bronze(spark, [order("O1", "2025-09-02T00:00:00", quantity="0")]), st)
+    bad_product = {"product_id": "P1", "unit_price": "0", "updated_at": "2025-09-02 00:00:00"}
+    build_silver(spark, PRODUCTS, bronze(spark, [bad_product], entity="products"), st)
+    assert st.quarantine_total(spark) == 2

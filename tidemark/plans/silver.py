@@ -79,6 +79,10 @@ class SilverStore:
     def read_quarantine(self, spark: SparkSession, spec: EntitySpec) -> DataFrame:
         return read_optional(spark, f"{self.root}/quarantine", spec.name, quarantine_schema(spec))
 
+    def quarantine_total(self, spark: SparkSession) -> int:
+        """Quarantine rows over all entities and runs; no quarantine yet counts 0."""
+        return sum(self.read_quarantine(spark, spec).count() for spec in ENTITIES.values())
+
 
 def quarantine_schema(spec: EntitySpec) -> str:
     return (
