@@ -2,6 +2,7 @@
 
 from tidemark.functions.parsing import (
     clean_text,
+    landing_batch_date,
     parse_bool,
     parse_int,
     parse_money,
@@ -12,6 +13,7 @@ from tidemark.functions.parsing import (
 
 __all__ = [
     "clean_text",
+    "landing_batch_date",
     "parse_bool",
     "parse_int",
     "parse_money",

@@ -54,6 +54,12 @@ def parse_bool(c: str | Column) -> Column:
     return F.when(t.isin(*TRUE_WORDS), F.lit(True)).when(t.isin(*FALSE_WORDS), F.lit(False))
 
 
+def landing_batch_date(c: str | Column = "source_file") -> Column:
+    """The date written after ``batch_date=`` in a landing path; NULL when absent or invalid."""
+    text = F.regexp_extract(_col(c), r"batch_date=([0-9]{4}-[0-9]{2}-[0-9]{2})", 1)
+    return F.nullif(text, F.lit("")).try_cast("date")
+
+
 def utc_date(c: str | Column) -> Column:
     """Calendar date of a timestamp; the session zone is pinned to UTC."""
     return F.to_date(_col(c))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.commerce import CUSTOMERS, ENTITIES, EVENTS, ORDERS, PRODUCTS, TRANSACTIONS
-from tidemark.functions.parsing import clean_text
+from tidemark.functions.parsing import clean_text, landing_batch_date, utc_date
 from tidemark.operators import latest, quality
 from tidemark.operators.typed import normalize_text, type_raw
 from tidemark.session import use_utc
@@ -51,7 +51,7 @@ def file_inventory(raw: DataFrame, entity_name: str) -> DataFrame:
     return raw.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows")).select(
         F.lit(entity_name).alias("entity"),
         "source_file",
-        F.to_date(F.regexp_extract("source_file", r"batch_date=([0-9]{4}-[0-9]{2}-[0-9]{2})", 1)).alias("batch_date"),
+        landing_batch_date("source_file").alias("batch_date"),
         F.col("source_file").contains("/reprocess/").alias("reprocessed"),
         "rows",
     )
@@ -211,8 +211,7 @@ def ingest_row_counts(spark, tables_dir):
 
 def landing_delay(typed_rows: DataFrame, spec: EntitySpec) -> DataFrame:
     """Rows per whole days between a version's UTC date and its landing batch date."""
-    batch_date = F.to_date(F.regexp_extract("source_file", r"batch_date=([0-9]{4}-[0-9]{2}-[0-9]{2})", 1))
-    delay = F.datediff(batch_date, F.to_date(spec.version))
+    delay = F.datediff(landing_batch_date("source_file"), utc_date(spec.version))
     return (
         typed_rows.select(delay.alias("delay_days"))
         .where(F.col("delay_days").isNotNull())
