@@ -32,16 +32,43 @@ def first_load_checked(spark: SparkSession, tables_dir: str, spec: EntitySpec) -
     return quality.check(latest.latest_raw(typed(spark, tables_dir, spec), spec), spec)
 
 
-def status_transitions(orders_typed: DataFrame) -> DataFrame:
-    """Count moves between consecutive order statuses, versions ordered by time then text."""
-    versions = orders_typed.select("order_id", "updated_at", "order_status").dropna().distinct()
-    by_order = Window.partitionBy("order_id").orderBy("updated_at", "order_status")
-    pairs = versions.select(
+def status_transitions(orders_typed: DataFrame, bucket_hours: int = 1) -> DataFrame:
+    """Count moves between consecutive order statuses, versions ordered by time then text.
+
+    Versions are ordered per (order, time bucket), so an order with a huge
+    history spreads over many tasks. Pairs inside a bucket come from ``lead``;
+    the pair across a bucket boundary joins a bucket's last version to the
+    next non-empty bucket's first, found on a small per-bucket table.
+    """
+    bucket_len = bucket_hours * 3600 * 1_000_000
+    versions = (
+        orders_typed.select("order_id", "updated_at", "order_status")
+        .dropna()
+        .distinct()
+        .withColumn("_bucket", F.floor(F.unix_micros("updated_at") / bucket_len))
+    )
+    in_bucket = Window.partitionBy("order_id", "_bucket").orderBy("updated_at", "order_status")
+    inner = versions.select(
         "order_id",
         F.col("order_status").alias("from_status"),
-        F.lead("order_status").over(by_order).alias("to_status"),
+        F.lead("order_status").over(in_bucket).alias("to_status"),
     ).where(F.col("to_status").isNotNull())
-    return pairs.groupBy("from_status", "to_status").agg(
+
+    ends = versions.groupBy("order_id", "_bucket").agg(
+        F.min(F.struct("updated_at", "order_status")).alias("_first"),
+        F.max(F.struct("updated_at", "order_status")).alias("_last"),
+    )
+    by_order = Window.partitionBy("order_id").orderBy("_bucket")
+    across = (
+        ends.withColumn("_next_first", F.lead("_first").over(by_order))
+        .where(F.col("_next_first").isNotNull())
+        .select(
+            "order_id",
+            F.col("_last.order_status").alias("from_status"),
+            F.col("_next_first.order_status").alias("to_status"),
+        )
+    )
+    return inner.unionByName(across).groupBy("from_status", "to_status").agg(
         F.count(F.lit(1)).alias("transitions"), F.count_distinct("order_id").alias("orders")
     )
 
