@@ -38,6 +38,7 @@ def test_bronze_payload_round_trip_is_exact(spark, sf001):
             parsed = parsed.withColumn("source_file", F.nullif(F.trim("source_file"), F.lit("")))
         assert _multiset(parsed, cols) == _multiset(typed, cols)
     assert landed.select("batch_id").distinct().count() == 1
+    assert landed.where(F.col("payload").contains(":null")).count() == 0
 
 
 def test_ingest_new_files_skips_known_files(spark, sf001):
@@ -130,8 +131,13 @@ def test_raw_to_gold_twice_keeps_silver(spark, sf001):
     root = _store()
     counts1 = {r["table_name"]: r["rows"] for r in end_to_end.raw_to_gold(spark, sf001, root).collect()}
     assert set(counts1) == {"fact_orders", "daily_sales", "customer_lifetime_value", "payment_metrics", "funnel_metrics"}
-    state1 = SilverStore(root).read_state(spark, ORDERS)
-    assert counts1["fact_orders"] == state1.count()
+    store = SilverStore(root)
+    first = {spec.name: _multiset(store.read_state(spark, spec), spec.typed_names) for spec in ENTITIES.values()}
+    assert counts1["fact_orders"] == len(first["orders"])
+    counts2 = {r["table_name"]: r["rows"] for r in end_to_end.raw_to_gold(spark, sf001, root).collect()}
+    assert counts2 == counts1
+    for spec in ENTITIES.values():
+        assert _multiset(store.read_state(spark, spec), spec.typed_names) == first[spec.name]
 
 
 def test_key_broadcast_merge_equals_full_merge(spark, sf001):
