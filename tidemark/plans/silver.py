@@ -151,7 +151,10 @@ def build_silver(
     checked = quality.check(latest.latest_bronze(increment, spec), spec).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         newest_accepted = F.max(F.when(F.size(quality.FAILED) == 0, F.unix_micros(spec.version)))
-        counts = quality.run_counts(checked, newest_accepted.alias("new_mark")).first()
+        oldest_rejected = F.min(F.when(F.size(quality.FAILED) > 0, F.to_date("ingestion_ts")))
+        counts = quality.run_counts(
+            checked, newest_accepted.alias("new_mark"), oldest_rejected.alias("oldest_rejected_ingestion")
+        ).first()
         run = SilverRun(
             spec.name,
             counts["total_rows"],
@@ -161,7 +164,7 @@ def build_silver(
         )
 
         if run.rejected_rows:
-            _quarantine(spark, spec, checked, store, run_date)
+            _quarantine(spark, spec, checked, store, run_date, counts["oldest_rejected_ingestion"])
         with _SHARED_APPENDS:
             _report(spark, run, store, run_date)
 
@@ -188,15 +191,23 @@ def build_silver(
     return run
 
 
-def _quarantine(spark, spec, checked, store, run_date) -> None:
-    """Append one row per rejected record and failed rule, never storing one twice."""
+def _quarantine(spark, spec, checked, store, run_date, oldest_ingestion: dt.date | None) -> None:
+    """Append one row per rejected record and failed rule, never storing one twice.
+
+    A record is quarantined no earlier than the day it was ingested, so only
+    stored quarantine partitions dated on or after the oldest ingestion date
+    among this run's rejects can hold it; older partitions are pruned.
+    """
     rows = (
         quality.violations(checked)
         .select(*spec.typed_names, "source_system", "source_file", "ingestion_ts", "batch_id", "payload", "rejection_reason")
         .distinct()
     )
     identity = ["payload", "source_file", "batch_id", "ingestion_ts", "rejection_reason"]
-    known = store.read_quarantine(spark, spec).select(*identity).distinct()
+    known = store.read_quarantine(spark, spec)
+    if oldest_ingestion is not None:
+        known = known.where(F.col("rejected_date") >= F.lit(oldest_ingestion))
+    known = known.select(*identity).distinct()
     new_rows = rows.join(known, [rows[c].eqNullSafe(known[c]) for c in identity], "left_anti")
     (
         new_rows.withColumn("rejected_date", F.lit(run_date))
