@@ -48,7 +48,7 @@ def since_mark(df: DataFrame, version: str, micros: int | None) -> DataFrame:
 def before_mark(df: DataFrame, version: str, micros: int | None) -> DataFrame:
     """Rows an incremental run would skip as older than the mark."""
     if micros is None:
-        return df.limit(0)
+        return df.where(F.lit(False))
     return df.where(F.col(version) < micros_literal(micros))
 
 

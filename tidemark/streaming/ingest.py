@@ -43,7 +43,7 @@ def land_stream(
     def land(batch: DataFrame, epoch: int) -> None:
         batch_id = f"{stream_name}-{epoch:012d}"
         known = read_optional(spark, store_root, "bronze_log", BRONZE_SCHEMA)
-        if known.where(F.col("batch_id") == batch_id).limit(1).count() > 0:
+        if not known.where(F.col("batch_id") == batch_id).isEmpty():
             return
         ts = run_clock()
         rows = batch.select(
