@@ -157,3 +157,14 @@ def test_key_broadcast_merge_equals_full_merge(spark, sf001):
     keyed = merge_latest(stored, incoming, "order_id", order, cols, incoming_keys=incoming.count())
     assert _multiset(full, cols) == _multiset(keyed, cols)
     assert keyed.count() == stored.count() + 5
+
+
+def test_quarantine_trend_matches_run_violations(spark, sf001):
+    store = SilverStore(_store())
+    bronze_log = read_table(spark, sf001, "bronze_log")
+    runs = {spec.name: build_silver(spark, spec, bronze_log, store) for spec in ENTITIES.values()}
+    trend = silver.quarantine_trend(spark, store)
+    per_entity = {r["entity"]: r["n"] for r in trend.groupBy("entity").agg(F.sum("rows").alias("n")).collect()}
+    for name, run in runs.items():
+        assert per_entity.get(name, 0) <= run.violations
+        assert (per_entity.get(name, 0) > 0) == (run.rejected_rows > 0)

@@ -266,10 +266,8 @@ silver_transactions = silver_entity_job("transactions")
 silver_events = silver_entity_job("events")
 
 
-def silver_all(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run all five entities; validated, accepted and rejected counts per entity."""
-    use_utc(spark)
-    store = SilverStore(new_run_folder(spark, "silver-all"))
+def _run_all(spark: SparkSession, tables_dir: str, store: SilverStore) -> list[SilverRun]:
+    """The transform of every entity, side by side, sharing one run time."""
     run_ts = run_clock()
 
     def job(spec):
@@ -277,7 +275,37 @@ def silver_all(spark: SparkSession, tables_dir: str) -> DataFrame:
         return lambda: build_silver(spark, spec, bronze, store, marks=marks, stored=stored, run_ts=run_ts)
 
     runs = run_side_by_side({spec.name: job(spec) for spec in ENTITIES.values()})
-    return run_counts_frame(spark, [runs[name] for name in ENTITIES])
+    return [runs[name] for name in ENTITIES]
+
+
+def silver_all(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run all five entities; validated, accepted and rejected counts per entity."""
+    use_utc(spark)
+    store = SilverStore(new_run_folder(spark, "silver-all"))
+    return run_counts_frame(spark, _run_all(spark, tables_dir, store))
+
+
+def quarantine_trend(spark: SparkSession, store: SilverStore) -> DataFrame:
+    """Quarantine rows per entity, failed rule and rejection date, over all runs in a store."""
+    parts = [
+        store.read_quarantine(spark, spec)
+        .groupBy("rejection_reason", "rejected_date")
+        .agg(F.count(F.lit(1)).alias("rows"))
+        .select(F.lit(spec.name).alias("entity"), "rejection_reason", "rejected_date", "rows")
+        for spec in ENTITIES.values()
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def quarantine_trend_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the silver transform for all entities into a new store, then summarise its quarantine."""
+    use_utc(spark)
+    store = SilverStore(new_run_folder(spark, "silver-all"))
+    _run_all(spark, tables_dir, store)
+    return quarantine_trend(spark, store)
 
 
 def silver_orders_first_load(spark: SparkSession, tables_dir: str) -> DataFrame:
