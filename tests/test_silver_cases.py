@@ -166,3 +166,18 @@ def test_quarantine_total_counts_every_entity(spark):
     bad_product = {"product_id": "P1", "unit_price": "0", "updated_at": "2025-09-02 00:00:00"}
     build_silver(spark, PRODUCTS, bronze(spark, [bad_product], entity="products"), st)
     assert st.quarantine_total(spark) == 2
+
+
+def test_second_run_on_unpartitioned_table_keeps_old_and_new_keys(spark):
+    from tidemark.commerce import CUSTOMERS
+
+    def customer(cid, updated):
+        return {"customer_id": cid, "email": f"{cid}@example.test", "created_at": "2025-01-01T00:00:00",
+                "updated_at": updated}
+
+    st = store()
+    build_silver(spark, CUSTOMERS, bronze(spark, [customer("C1", "2025-09-01T00:00:00")], entity="customers"), st)
+    later = dt.datetime(2025, 10, 3, 8, 0, tzinfo=UTC)
+    second = bronze(spark, [customer("C2", "2025-10-01T00:00:00")], entity="customers", ingest=later, batch="b2")
+    build_silver(spark, CUSTOMERS, second, st)
+    assert sorted(r["customer_id"] for r in st.read_state(spark, CUSTOMERS).collect()) == ["C1", "C2"]
