@@ -168,3 +168,17 @@ def test_quarantine_trend_matches_run_violations(spark, sf001):
     for name, run in runs.items():
         assert per_entity.get(name, 0) <= run.violations
         assert (per_entity.get(name, 0) > 0) == (run.rejected_rows > 0)
+
+
+def test_key_limit_follows_broadcast_threshold(spark):
+    from tidemark.operators.merge import session_key_limit
+
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "64MB")
+        assert session_key_limit(spark, bytes_per_key=64) == 1 << 20
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        assert session_key_limit(spark) == 0
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert session_key_limit(spark) > 0

@@ -13,9 +13,10 @@ is shuffled and ranked with the increment.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.latest import latest_per_key
@@ -23,6 +24,21 @@ from tidemark.operators.latest import latest_per_key
 # Incoming key counts up to this bound are broadcast (a few tens of MB of keys).
 BROADCAST_KEY_LIMIT = 1_000_000
 
+# Bytes one broadcast key is assumed to take: key text plus hash-table overhead.
+BYTES_PER_KEY = 64
+
+_SIZE_UNITS = {"": 1, "b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30}
+
+
+def session_key_limit(spark: SparkSession, bytes_per_key: int = BYTES_PER_KEY) -> int:
+    """How many keys fit the session's broadcast budget (0 when broadcasting is off)."""
+    text = (spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10MB") or "").strip().lower()
+    match = re.fullmatch(r"(-?[0-9]+)\s*([a-z]*)", text)
+    if not match or match.group(2) not in _SIZE_UNITS:
+        return 0
+    budget = int(match.group(1)) * _SIZE_UNITS[match.group(2)]
+    return max(0, budget // bytes_per_key)
+
 
 def _rank(stored: DataFrame, incoming: DataFrame, key: str, order_columns: Sequence[str], columns: Sequence[str]) -> DataFrame:
     s = stored.select(*columns).withColumn("_incoming", F.lit(0))

@@ -32,7 +32,7 @@ from tidemark.operators.marks import (
     marks_as_micros,
     since_mark,
 )
-from tidemark.operators.merge import merge_latest
+from tidemark.operators.merge import merge_latest, session_key_limit
 from tidemark.operators.typed import parse_payload, type_raw
 from tidemark.plans.bronze import entity_rows, run_clock
 from tidemark.plans.concurrent import run_side_by_side
@@ -176,6 +176,7 @@ def build_silver(
             (spec.version, "ingestion_ts"),
             state_columns(spec),
             incoming_keys=run.accepted_rows,
+            broadcast_key_limit=session_key_limit(spark),
         )
         run.published = publish(merged, store.current(spec), spec.date_column, run_ts)
     finally:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 from tidemark.operators import latest, quality
-from tidemark.operators.merge import merge_latest
+from tidemark.operators.merge import merge_latest, session_key_limit
 from tidemark.operators.typed import type_raw
 from tidemark.sources.tables import read_optional, table_path
 from tidemark.sources.versions import publish, read_current
@@ -50,7 +50,13 @@ def upsert_batch(spark: SparkSession, batch: DataFrame, spec: EntitySpec, root:
         incoming = latest.latest_raw(quality.accepted(checked), spec).persist(StorageLevel.MEMORY_AND_DISK)
         order = [spec.version, "source_file", *spec.typed_names]
         merged = merge_latest(
-            read_current_rows(spark, root, spec), incoming, spec.key, order, columns, incoming_keys=incoming.count()
+            read_current_rows(spark, root, spec),
+            incoming,
+            spec.key,
+            order,
+            columns,
+            incoming_keys=incoming.count(),
+            broadcast_key_limit=session_key_limit(spark),
         )
         publish(merged, current_path(root, spec), spec.date_column)
         incoming.unpersist()
