@@ -162,14 +162,17 @@ def bronze_ingest_new_files_job(spark: SparkSession, tables_dir: str, source_sys
 
 
 def bronze_entity_rows(spark: SparkSession, tables_dir: str, entity_name: str = "orders") -> DataFrame:
+    """Bronze rows of one entity (exact name), all columns, repeats kept."""
     return entity_rows(read_table(spark, tables_dir, "bronze_log"), entity_name)
 
 
 def bronze_malformed_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bronze rows whose payload is not a JSON object, kept with their raw text."""
     return malformed_payloads(read_table(spark, tables_dir, "bronze_log"))
 
 
 def bronze_reingested_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landing files that two or more ingest runs loaded into bronze."""
     return reingested_files(read_table(spark, tables_dir, "bronze_log"))
 
 

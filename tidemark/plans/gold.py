@@ -234,56 +234,67 @@ def _fact(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def order_amounts_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gross and net amount of each current order."""
     use_utc(spark)
     return order_amounts(_state(spark, tables_dir, "order_state"))
 
 
 def fact_orders_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The order fact built from the current-state tables."""
     use_utc(spark)
     return _fact(spark, tables_dir)
 
 
 def daily_sales_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily sales by customer state and product category."""
     use_utc(spark)
     return daily_sales(_fact(spark, tables_dir))
 
 
 def daily_sales_sorted_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily sales returned in date, state and category order, NULLs first."""
     use_utc(spark)
     return sort_daily_sales(daily_sales(_fact(spark, tables_dir)))
 
 
 def customer_lifetime_value_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lifetime value per customer over orders not cancelled."""
     use_utc(spark)
     return customer_lifetime_value(_fact(spark, tables_dir))
 
 
 def payment_metrics_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payment counts and amounts per order date, method and status."""
     use_utc(spark)
     return payment_metrics(_state(spark, tables_dir, "payment_state"), _state(spark, tables_dir, "order_state"))
 
 
 def payment_order_join_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each current payment with its order's date, NULL when the order is unknown."""
     use_utc(spark)
     return payment_order_join(_state(spark, tables_dir, "payment_state"), _state(spark, tables_dir, "order_state"))
 
 
 def funnel_metrics_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events and sessions per day, event type and device."""
     use_utc(spark)
     return funnel_metrics(_state(spark, tables_dir, "event_state"))
 
 
 def daily_event_count_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Browsing events per day, in day order."""
     use_utc(spark)
     return daily_row_count(_state(spark, tables_dir, "event_state"), "event_ts", "event_date", "events")
 
 
 def daily_average_net_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders and mean net order value per order day, in day order."""
     use_utc(spark)
     return daily_average_net(_state(spark, tables_dir, "order_state"))
 
 
 def state_row_counts_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row counts of the five current-state tables."""
     use_utc(spark)
     return row_counts({name: _state(spark, tables_dir, name) for name in STATE_TABLES})
 

@@ -88,30 +88,36 @@ def file_inventory(raw: DataFrame, entity_name: str) -> DataFrame:
 
 
 def orders_typed(spark, tables_dir):
+    """Raw order rows typed and trimmed, with landing path and order date."""
     use_utc(spark)
     return typed(spark, tables_dir, ORDERS)
 
 
 def payments_typed(spark, tables_dir):
+    """Raw payment rows typed and trimmed, with landing path and transaction date."""
     use_utc(spark)
     return typed(spark, tables_dir, TRANSACTIONS)
 
 
 def events_typed(spark, tables_dir):
+    """Raw event rows typed and trimmed, with landing path and event date."""
     use_utc(spark)
     return typed(spark, tables_dir, EVENTS)
 
 
 def products_typed(spark, tables_dir):
+    """Raw product rows typed and trimmed, with landing path."""
     use_utc(spark)
     return typed(spark, tables_dir, PRODUCTS)
 
 
 def normalized_raw_customers(spark, tables_dir):
+    """Raw customers with every text value trimmed and empty values NULL."""
     return normalize_text(read_table(spark, tables_dir, CUSTOMERS.raw_table))
 
 
 def raw_orders_distinct(spark, tables_dir):
+    """Raw orders with exact repeated rows removed."""
     return read_table(spark, tables_dir, ORDERS.raw_table).distinct()
 
 
@@ -139,11 +145,13 @@ def orders_accepted(spark, tables_dir):
 
 
 def orders_latest(spark, tables_dir):
+    """The latest version of each raw order, before validation."""
     use_utc(spark)
     return latest.latest_raw(typed(spark, tables_dir, ORDERS), ORDERS)
 
 
 def events_latest(spark, tables_dir):
+    """The latest version of each raw event, before validation."""
     use_utc(spark)
     return latest.latest_raw(typed(spark, tables_dir, EVENTS), EVENTS)
 
@@ -214,11 +222,13 @@ def null_key_audit(spark, tables_dir):
 
 
 def order_status_transitions(spark, tables_dir):
+    """Counts of moves between consecutive raw order statuses."""
     use_utc(spark)
     return status_transitions(typed(spark, tables_dir, ORDERS))
 
 
 def landing_file_inventory(spark, tables_dir):
+    """Landed files per entity with batch date, reprocess flag and rows."""
     parts = [
         file_inventory(read_table(spark, tables_dir, spec.raw_table), spec.name) for spec in ENTITIES.values()
     ]

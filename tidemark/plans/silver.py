@@ -357,6 +357,7 @@ def mark_advance_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def current_marks_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current high-water mark per key in the mark table."""
     return current_marks(read_table(spark, tables_dir, "load_marks"))
 
 
@@ -415,6 +416,7 @@ def upsert_raw_orders(
 
 
 def orders_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw order versions since the orders mark merged into the current orders."""
     use_utc(spark)
     store = SilverStore(new_run_folder(spark, "orders-upsert"))
     path = upsert_raw_orders(

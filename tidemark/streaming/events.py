@@ -37,8 +37,10 @@ def _stream_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def events_stream_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Funnel counts over raw events streamed into a current-events table."""
     return funnel_metrics(_stream_events(spark, tables_dir))
 
 
 def hourly_event_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly event counts per type over raw events streamed into a current-events table."""
     return hourly_event_counts(_stream_events(spark, tables_dir))
