@@ -62,16 +62,19 @@ def line_borders(data: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.
     return np.append(lines, borders[-1]), owner
 
 
-def words(data: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Word fingerprints in order and the number of words between borders."""
-    if not len(data):
-        return np.zeros(0, np.uint64), np.zeros(len(borders) - 1, np.int64)
+def word_starts(data: np.ndarray, borders: np.ndarray) -> np.ndarray:
+    """Places where a word begins; words end at borders."""
     inside = ~_WHITE[data]
     starts = inside.copy()
     starts[1:] &= ~inside[:-1]
     cut = borders[:-1][borders[:-1] < len(data)]
     starts[cut] = inside[cut]
-    starts = np.flatnonzero(starts)
+    return np.flatnonzero(starts)
+
+
+def words(data: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Word fingerprints in order and the number of words between borders."""
+    starts = word_starts(data, borders)
     if not len(starts):
         return np.zeros(0, np.uint64), np.zeros(len(borders) - 1, np.int64)
     # White space weighs nothing, so a word's sum may run on to the next word.
