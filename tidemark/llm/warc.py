@@ -2,24 +2,24 @@
 
 Each page gives three records, tied together by WARC-Concurrent-To: the request,
 the response (or a revisit, where an identical payload is already stored) and a
-metadata record with the page's id. The archives are plain WARC/1.1 text files.
+metadata record with the page's id. The archives are gzipped WARC/1.1 files.
 Reading parses the records by their stated lengths and joins the three kinds
 into one nested row per capture.
 
 Null html is an empty payload; a null url is written as ``about:blank``. Rows
-that share a page id (or have none) are captures of their own, numbered by their
-url and payload. Of equal payloads the one with the largest page id is stored.
+that share a page id (or have none) are captures of their own. Of equal payloads the one with the largest page id is stored.
 An empty table gives empty archives.
 """
 
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.worktables import written
@@ -61,8 +61,8 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0) -> None:
 
     Payloads of at least ``least_bytes`` are stored once; later rows revisit them.
     """
-    same = Window.partitionBy("page_id").orderBy("url", "digest")
-    rows = written(_with_digest(pages), "captures").withColumn("copy", F.row_number().over(same))
+    # Written first, so that the rows' numbers hold for every later use.
+    rows = written(_with_digest(pages).withColumn("copy", F.monotonically_increasing_id()), "captures")
     # One row per payload, combined before the shuffle: the largest page id keeps it.
     stored = rows.groupBy("digest").agg(F.max(F.struct("page_id", "copy")).alias("keeper"))
     rows = rows.join(stored, "digest")
@@ -78,7 +78,7 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0) -> None:
     metadata = _record("metadata", name("metadata", F.col("page_id"), F.col("copy")), fields, "application/warc-fields", WARC_Target_URI=url, WARC_Concurrent_To=own)
     repeated = (F.octet_length("html") >= least_bytes) & ~F.struct("page_id", "copy").eqNullSafe(F.col("keeper"))
     records = rows.select(F.explode(F.array(request, F.when(repeated, revisit).otherwise(response), metadata)).alias("value"))
-    records.write.option("lineSep", _END).option("maxRecordsPerFile", RECORDS_PER_FILE).text(folder)
+    records.write.option("lineSep", _END).option("maxRecordsPerFile", RECORDS_PER_FILE).option("compression", "gzip").text(folder)
 
 
 def parse_records(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
@@ -105,7 +105,7 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
         for batch in batches:
             for content in batch.column(0):
                 rows = []
-                for header, block in parse_records(content.as_buffer().to_pybytes()):
+                for header, block in parse_records(gzip.decompress(content.as_buffer())):
                     http = header["content-type"].startswith("application/http")
                     payload = block[block.index(b"\r\n\r\n") + 4 :] if http else block
                     rows.append((header["warc-type"], header["warc-record-id"], *(header.get(f"warc-{k}") for k in ("concurrent-to", "refers-to", "target-uri", "payload-digest")), payload))
