@@ -18,14 +18,11 @@ from tidemark.spec import EntitySpec
 
 def latest_per_key(df: DataFrame, key: str, order: Sequence[Column]) -> DataFrame:
     """One row per non-NULL ``key``: the first by ``order``; NULL-key rows all stay."""
-    ranked = Window.partitionBy(key).orderBy(*order)
-    keyed = (
-        df.where(F.col(key).isNotNull())
-        .withColumn("_version_rank", F.row_number().over(ranked))
-        .where(F.col("_version_rank") == 1)
-        .drop("_version_rank")
-    )
-    return keyed.unionByName(df.where(F.col(key).isNull()))
+    # A number of its own puts each NULL-key row in a group of its own, in the same pass.
+    numbered = df.withColumn("_null_row", F.when(F.col(key).isNull(), F.monotonically_increasing_id()))
+    ranked = Window.partitionBy(key, "_null_row").orderBy(*order)
+    first = numbered.withColumn("_version_rank", F.row_number().over(ranked)).where(F.col("_version_rank") == 1)
+    return first.drop("_version_rank", "_null_row")
 
 
 def raw_version_order(spec: EntitySpec) -> list[Column]:

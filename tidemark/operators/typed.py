@@ -9,6 +9,10 @@ from pyspark.sql import types as T
 from tidemark.functions.parsing import clean_text, typed_value, utc_date
 from tidemark.spec import EntitySpec
 
+#: A number outside quotes, after everything that comes before it. Quoting it keeps
+#: its digits as they were sent (``10.50``, ``1e3``) where the field is read as text.
+BARE_NUMBER = r'\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+
 BRONZE_LINEAGE = ("source_system", "source_file", "ingestion_ts", "batch_id")
 
 
@@ -47,7 +51,7 @@ def parse_payload(bronze: DataFrame, spec: EntitySpec, keep_payload: bool = True
     Unknown fields are ignored; absent fields, and all fields of a payload
     that is not a JSON object, are NULL.
     """
-    record = F.from_json(F.col("payload"), payload_schema(spec))
+    record = F.from_json(F.when(is_json_object("payload"), F.regexp_replace("payload", BARE_NUMBER, '$1"$2"')), payload_schema(spec))
     lineage = [F.col(c) for c in BRONZE_LINEAGE] + ([F.col("payload")] if keep_payload else [])
     return bronze.select(*_typed_fields(spec, lambda c: record[c]), *lineage)
 
@@ -55,5 +59,7 @@ def parse_payload(bronze: DataFrame, spec: EntitySpec, keep_payload: bool = True
 def is_json_object(payload: str | Column = "payload") -> Column:
     """True when the text is one whole JSON object (trailing text counts as malformed)."""
     p = F.col(payload) if isinstance(payload, str) else payload
-    parsed = F.from_json(p, "map<string,string>")
-    return F.coalesce(parsed.isNotNull() & F.rtrim(p).endswith("}"), F.lit(False))
+    parsed = F.from_json(p, "map<string,string>", {"allowSingleQuotes": "false"})
+    # As the only element of an array, so that nothing may follow the object.
+    alone = F.json_array_length(F.concat(F.lit("["), p, F.lit("]"))) == 1
+    return F.coalesce(parsed.isNotNull() & alone, F.lit(False))

@@ -5,6 +5,10 @@ Every raw row becomes one bronze row: its fields (all but the landing path)
 packed as a JSON object of their stored text, NULL fields left out, plus the
 source system, entity, landing path, one batch id and one ingestion time
 shared by all entities of the run.
+
+A batch counts only once it is listed in ``bronze_batches``, which is written
+after the batch's rows. What a stopped run left behind is never listed, so
+``read_committed`` does not see it, and the next run lands those rows again.
 """
 
 from __future__ import annotations
@@ -25,6 +29,7 @@ BRONZE_SCHEMA = (
     "payload string, source_system string, entity string, source_file string,"
     " ingestion_ts timestamp, ingestion_date date, batch_id string"
 )
+BATCH_SCHEMA = "batch_id string, stream_batch string, ingestion_ts timestamp"
 BRONZE_COLUMNS = ("payload", "source_system", "entity", "source_file", "ingestion_ts", "ingestion_date", "batch_id")
 
 
@@ -48,18 +53,28 @@ def pack_rows(raw: DataFrame, entity_name: str, source_system: str, batch_id: st
     )
 
 
-def append_bronze(rows: DataFrame, bronze_path: str, batch_id: str, ingestion_date: dt.date) -> dict[str, int]:
-    """Append bronze rows partitioned by ingestion date; rows landed per entity.
+def read_batches(spark: SparkSession, bronze_path: str) -> DataFrame:
+    """The batches that landed completely in the bronze log at a path."""
+    return read_optional(spark, bronze_path.rpartition("/")[0], "bronze_batches", BATCH_SCHEMA)
+
+
+def read_committed(spark: SparkSession, bronze_path: str) -> DataFrame:
+    """Rows of the bronze log at a path, without those of batches that never completed."""
+    root, _, name = bronze_path.rpartition("/")
+    rows = read_optional(spark, root, name.removesuffix(".parquet"), BRONZE_SCHEMA)
+    return rows.join(read_batches(spark, bronze_path).select("batch_id"), "batch_id", "left_semi").select(*BRONZE_COLUMNS)
+
+
+def append_bronze(
+    rows: DataFrame, bronze_path: str, batch_id: str, ingestion_ts: dt.datetime, stream_batch: str | None = None
+) -> dict[str, int]:
+    """Append bronze rows partitioned by ingestion date, then list the batch; rows landed per entity.
 
     Counts are read back from the batch just written; the read is pruned to
     its ingestion-date partition.
     """
-    (
-        rows.hint("rebalance", "ingestion_date")
-        .write.mode("append")
-        .partitionBy("ingestion_date")
-        .parquet(bronze_path)
-    )
+    rows.write.mode("append").partitionBy("ingestion_date").parquet(bronze_path)
+    ingestion_date = ingestion_ts.date()
     spark = rows.sparkSession
     landed = (
         spark.read.schema(BRONZE_SCHEMA)
@@ -71,6 +86,9 @@ def append_bronze(rows: DataFrame, bronze_path: str, batch_id: str, ingestion_da
     )
     counts = {n: 0 for n in sorted(ENTITIES)}
     counts.update({r["entity"]: r["rows"] for r in landed})
+    done = spark.createDataFrame([(batch_id, stream_batch)], "batch_id string, stream_batch string")
+    done = done.withColumn("ingestion_ts", F.lit(ingestion_ts).cast("timestamp"))
+    done.coalesce(1).write.mode("append").parquet(table_path(bronze_path.rpartition("/")[0], "bronze_batches"))
     return counts
 
 
@@ -102,7 +120,7 @@ def ingest(
     if known_bronze is not None:
         landed_files = known_bronze.select("entity", "source_file").distinct()
         rows = rows.join(landed_files, ["entity", "source_file"], "left_anti").select(*BRONZE_COLUMNS)
-    return batch_id, append_bronze(rows, bronze_path, batch_id, ingestion_ts.date())
+    return batch_id, append_bronze(rows, bronze_path, batch_id, ingestion_ts)
 
 
 def raw_tables_of(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
@@ -143,18 +161,18 @@ def bronze_ingest_job(spark: SparkSession, tables_dir: str, source_system: str =
     return read_table(spark, store, "bronze_log").where(F.col("batch_id") == batch_id).select(*BRONZE_COLUMNS)
 
 
-def bronze_ingest_new_files_job(spark: SparkSession, tables_dir: str, source_system: str = "storefront") -> DataFrame:
+def bronze_ingest_new_files_job(
+    spark: SparkSession, tables_dir: str, source_system: str = "storefront", store_root: str | None = None
+) -> DataFrame:
     """Land only rows from landing files the bronze log does not hold yet.
 
-    The target log starts as the given one; files it already holds for an
-    entity are skipped. Returns the rows this run landed.
+    Known are the given log and what earlier runs landed in ``store_root``, by
+    default a new folder. Returns the rows this run landed.
     """
     use_utc(spark)
-    store = new_run_folder(spark, "bronze")
+    store = store_root or new_run_folder(spark, "bronze")
     path = table_path(store, "bronze_log")
-    known = read_table(spark, tables_dir, "bronze_log").unionByName(
-        read_optional(spark, store, "bronze_log", BRONZE_SCHEMA)
-    )
+    known = read_table(spark, tables_dir, "bronze_log").select(*BRONZE_COLUMNS).unionByName(read_committed(spark, path))
     batch_id, _ = ingest(spark, raw_tables_of(spark, tables_dir), path, source_system, known_bronze=known)
     return read_optional(spark, store, "bronze_log", BRONZE_SCHEMA).where(F.col("batch_id") == batch_id).select(
         *BRONZE_COLUMNS

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tidemark.commerce import ENTITIES
 from tidemark.operators import quality
-from tidemark.plans.bronze import ingest, raw_tables_of, run_clock
+from tidemark.plans.bronze import ingest, raw_tables_of, read_committed, run_clock
 from tidemark.plans.concurrent import run_side_by_side
 from tidemark.plans.gold import build_gold
 from tidemark.plans.silver import SilverStore, build_silver
@@ -44,9 +44,13 @@ def gate_report(tables: dict[str, tuple[DataFrame, str]]) -> DataFrame:
 
 
 def enforce_gate(report: DataFrame) -> list[dict]:
-    """Check every table, then fail naming each failing table."""
+    """Check every table, then fail naming each failing table with its counts."""
     rows = [r.asDict() for r in report.collect()]
-    failing = [r["table_name"] for r in rows if not r["passed"]]
+    failing = [
+        f"{r['table_name']} ({r['duplicate_keys']} duplicate and {r['null_keys']} missing keys in {r['rows']} rows)"
+        for r in rows
+        if not r["passed"]
+    ]
     if failing:
         raise QualityGateFailed(f"quality gate failed for: {', '.join(sorted(failing))}")
     return rows
@@ -74,7 +78,7 @@ def raw_to_gold(spark: SparkSession, tables_dir: str, store_root: str | None = N
     run_ts = run_clock()
     bronze_path = table_path(root, "bronze_log")
     ingest(spark, raw_tables_of(spark, tables_dir), bronze_path, ingestion_ts=run_ts)
-    bronze = spark.read.parquet(bronze_path)
+    bronze = read_committed(spark, bronze_path)
     store = SilverStore(root)
     run_side_by_side(
         {spec.name: (lambda spec=spec: build_silver(spark, spec, bronze, store, run_ts=run_ts)) for spec in ENTITIES.values()}

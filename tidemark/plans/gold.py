@@ -233,22 +233,28 @@ def _fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def _published(spark: SparkSession, name: str, df: DataFrame, gold_root: str | None) -> DataFrame:
+    """Replace one gold table and return what is read back from it."""
+    path = publish(df, f"{gold_root or new_run_folder(spark, 'gold')}/{name}", GOLD_PARTITIONS[name])
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 def order_amounts_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gross and net amount of each current order."""
     use_utc(spark)
     return order_amounts(_state(spark, tables_dir, "order_state"))
 
 
-def fact_orders_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The order fact built from the current-state tables."""
+def fact_orders_report(spark: SparkSession, tables_dir: str, gold_root: str | None = None) -> DataFrame:
+    """The order fact built from the current-state tables. Replaces the gold table."""
     use_utc(spark)
-    return _fact(spark, tables_dir)
+    return _published(spark, "fact_orders", _fact(spark, tables_dir), gold_root)
 
 
-def daily_sales_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Daily sales by customer state and product category."""
+def daily_sales_report(spark: SparkSession, tables_dir: str, gold_root: str | None = None) -> DataFrame:
+    """Daily sales by customer state and product category. Replaces the gold table."""
     use_utc(spark)
-    return daily_sales(_fact(spark, tables_dir))
+    return _published(spark, "daily_sales", daily_sales(_fact(spark, tables_dir)), gold_root)
 
 
 def daily_sales_sorted_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -257,16 +263,16 @@ def daily_sales_sorted_report(spark: SparkSession, tables_dir: str) -> DataFrame
     return sort_daily_sales(daily_sales(_fact(spark, tables_dir)))
 
 
-def customer_lifetime_value_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Lifetime value per customer over orders not cancelled."""
+def customer_lifetime_value_report(spark: SparkSession, tables_dir: str, gold_root: str | None = None) -> DataFrame:
+    """Lifetime value per customer over orders not cancelled. Replaces the gold table."""
     use_utc(spark)
-    return customer_lifetime_value(_fact(spark, tables_dir))
+    return _published(spark, "customer_lifetime_value", customer_lifetime_value(_fact(spark, tables_dir)), gold_root)
 
 
-def payment_metrics_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Payment counts and amounts per order date, method and status."""
+def payment_metrics_report(spark: SparkSession, tables_dir: str, gold_root: str | None = None) -> DataFrame:
+    """Payment counts and amounts per order date, method and status. Replaces the gold table."""
     use_utc(spark)
-    return payment_metrics(_state(spark, tables_dir, "payment_state"), _state(spark, tables_dir, "order_state"))
+    return _published(spark, "payment_metrics", payment_metrics(_state(spark, tables_dir, "payment_state"), _state(spark, tables_dir, "order_state")), gold_root)
 
 
 def payment_order_join_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -275,10 +281,10 @@ def payment_order_join_report(spark: SparkSession, tables_dir: str) -> DataFrame
     return payment_order_join(_state(spark, tables_dir, "payment_state"), _state(spark, tables_dir, "order_state"))
 
 
-def funnel_metrics_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Events and sessions per day, event type and device."""
+def funnel_metrics_report(spark: SparkSession, tables_dir: str, gold_root: str | None = None) -> DataFrame:
+    """Events and sessions per day, event type and device. Replaces the gold table."""
     use_utc(spark)
-    return funnel_metrics(_state(spark, tables_dir, "event_state"))
+    return _published(spark, "funnel_metrics", funnel_metrics(_state(spark, tables_dir, "event_state")), gold_root)
 
 
 def daily_event_count_report(spark: SparkSession, tables_dir: str) -> DataFrame:

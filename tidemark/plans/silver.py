@@ -151,10 +151,7 @@ def build_silver(
     checked = quality.check(latest.latest_bronze(increment, spec), spec).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         newest_accepted = F.max(F.when(F.size(quality.FAILED) == 0, F.unix_micros(spec.version)))
-        oldest_rejected = F.min(F.when(F.size(quality.FAILED) > 0, F.to_date("ingestion_ts")))
-        counts = quality.run_counts(
-            checked, newest_accepted.alias("new_mark"), oldest_rejected.alias("oldest_rejected_ingestion")
-        ).first()
+        counts = quality.run_counts(checked, newest_accepted.alias("new_mark")).first()
         run = SilverRun(
             spec.name,
             counts["total_rows"],
@@ -164,7 +161,7 @@ def build_silver(
         )
 
         if run.rejected_rows:
-            _quarantine(spark, spec, checked, store, run_date, counts["oldest_rejected_ingestion"])
+            _quarantine(spark, spec, checked, store, run_date)
         with _SHARED_APPENDS:
             _report(spark, run, store, run_date)
 
@@ -192,13 +189,8 @@ def build_silver(
     return run
 
 
-def _quarantine(spark, spec, checked, store, run_date, oldest_ingestion: dt.date | None) -> None:
-    """Append one row per rejected record and failed rule, never storing one twice.
-
-    A record is quarantined no earlier than the day it was ingested, so only
-    stored quarantine partitions dated on or after the oldest ingestion date
-    among this run's rejects can hold it; older partitions are pruned.
-    """
+def _quarantine(spark, spec, checked, store, run_date) -> None:
+    """Append one row per rejected record and failed rule, never storing one twice."""
     rows = (
         quality.violations(checked)
         .select(*spec.typed_names, "source_system", "source_file", "ingestion_ts", "batch_id", "payload", "rejection_reason")
@@ -206,8 +198,6 @@ def _quarantine(spark, spec, checked, store, run_date, oldest_ingestion: dt.date
     )
     identity = ["payload", "source_file", "batch_id", "ingestion_ts", "rejection_reason"]
     known = store.read_quarantine(spark, spec)
-    if oldest_ingestion is not None:
-        known = known.where(F.col("rejected_date") >= F.lit(oldest_ingestion))
     known = known.select(*identity).distinct()
     new_rows = rows.join(known, [rows[c].eqNullSafe(known[c]) for c in identity], "left_anti")
     (
@@ -286,6 +276,14 @@ def silver_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_counts_frame(spark, _run_all(spark, tables_dir, store))
 
 
+def quarantine_total(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+    """Run all five entities; the rows then in the store's quarantine, over all runs."""
+    use_utc(spark)
+    store = SilverStore(store_root or new_run_folder(spark, "silver-all"))
+    _run_all(spark, tables_dir, store)
+    return spark.createDataFrame([(store.quarantine_total(spark),)], "rejected_rows_total long")
+
+
 def quarantine_trend(spark: SparkSession, store: SilverStore) -> DataFrame:
     """Quarantine rows per entity, failed rule and rejection date, over all runs in a store."""
     parts = [

@@ -1,13 +1,12 @@
 """A table folder: each table lives at ``<root>/<name>.parquet``.
 
-The same layout serves the landed input tables and the store the jobs write,
-so a job's output folder can be read back as another job's input.
+Landed input tables and the append-only tables of a store have this layout;
+tables that jobs replace are published as versions instead.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.utils import AnalysisException
 
 
 def table_path(root: str, name: str) -> str:
@@ -39,8 +38,5 @@ def read_optional(spark: SparkSession, root: str, name: str, schema: str) -> Dat
     declared = spark.createDataFrame([], schema).schema
     if not path_exists(spark, path):
         return spark.createDataFrame([], declared)
-    try:
-        # Partition columns come back last; restore the declared column order.
-        return spark.read.schema(declared).parquet(path).select(*declared.fieldNames())
-    except AnalysisException:
-        return spark.createDataFrame([], declared)
+    # Partition columns come back last; restore the declared column order.
+    return spark.read.schema(declared).parquet(path).select(*declared.fieldNames())

@@ -1,22 +1,23 @@
 """Continuous landing: raw rows streamed into the bronze log as files arrive.
 
-Each micro-batch lands as one ingest run (its own batch id and time). The
-batch id is derived from the stream and micro-batch number, and a batch whose
-id is already in bronze is skipped, so a replayed micro-batch never lands
-twice and a restart from the checkpoint loses nothing.
+Each micro-batch lands as one ingest run (its own batch id and time). The list
+of completed batches names the micro-batch each one holds, and only a listed
+one is skipped when it is replayed. A micro-batch that stopped half way lands
+again in full under a new batch id, and readers never see the first attempt.
 """
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.commerce import ENTITIES
-from tidemark.plans.bronze import BRONZE_SCHEMA, append_bronze, run_clock
+from tidemark.plans.bronze import append_bronze, read_batches, read_committed, run_clock
 from tidemark.session import new_run_folder, use_utc
-from tidemark.sources.tables import read_optional, table_path
+from tidemark.sources.tables import table_path
 from tidemark.streaming.common import read_stream, run_to_end
 
 
@@ -41,10 +42,10 @@ def land_stream(
     stream = reduce(DataFrame.unionByName, [tagged(n, p) for n, p in raw_paths.items()])
 
     def land(batch: DataFrame, epoch: int) -> None:
-        batch_id = f"{stream_name}-{epoch:012d}"
-        known = read_optional(spark, store_root, "bronze_log", BRONZE_SCHEMA)
-        if not known.where(F.col("batch_id") == batch_id).isEmpty():
+        stream_batch = f"{stream_name}-{epoch:012d}"
+        if not read_batches(spark, bronze_path).where(F.col("stream_batch") == stream_batch).isEmpty():
             return
+        batch_id = str(uuid.uuid4())
         ts = run_clock()
         rows = batch.select(
             "payload",
@@ -55,7 +56,7 @@ def land_stream(
             F.to_date(F.lit(ts).cast("timestamp")).alias("ingestion_date"),
             F.lit(batch_id).alias("batch_id"),
         )
-        append_bronze(rows, bronze_path, batch_id, ts.date())
+        append_bronze(rows, bronze_path, batch_id, ts, stream_batch)
 
     run_to_end(stream.writeStream.foreachBatch(land), f"{store_root}/_streams/{stream_name}")
 
@@ -67,5 +68,5 @@ def landing_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     paths = {spec.name: table_path(tables_dir, spec.raw_table) for spec in ENTITIES.values()}
     land_stream(spark, paths, root)
     land_stream(spark, paths, root)
-    return read_optional(spark, root, "bronze_log", BRONZE_SCHEMA)
+    return read_committed(spark, table_path(root, "bronze_log"))
 
