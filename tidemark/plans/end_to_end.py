@@ -46,13 +46,11 @@ def gate_report(tables: dict[str, tuple[DataFrame, str]]) -> DataFrame:
 def enforce_gate(report: DataFrame) -> list[dict]:
     """Check every table, then fail naming each failing table with its counts."""
     rows = [r.asDict() for r in report.collect()]
-    failing = [
-        f"{r['table_name']} ({r['duplicate_keys']} duplicate and {r['null_keys']} missing keys in {r['rows']} rows)"
-        for r in rows
-        if not r["passed"]
-    ]
+    failing = sorted((r for r in rows if not r["passed"]), key=lambda r: r["table_name"])
     if failing:
-        raise QualityGateFailed(f"quality gate failed for: {', '.join(sorted(failing))}")
+        names = ", ".join(r["table_name"] for r in failing)
+        counts = "; ".join(f"{r['table_name']}: {r['rows']} rows, {r['duplicate_keys']} duplicate and {r['null_keys']} missing keys" for r in failing)
+        raise QualityGateFailed(f"quality gate failed for: {names} ({counts})")
     return rows
 
 

@@ -27,6 +27,8 @@ def read_landing_csv(
         spark.read.schema(schema)
         .option("header", True)
         .option("enforceSchema", False)
+        # No field holds this character, so quoted empty text stays apart from a missing value.
+        .option("nullValue", "\u0000")
         .option("recursiveFileLookup", True)
         .option("pathGlobFilter", file_pattern)
         .csv(landing_dir)
