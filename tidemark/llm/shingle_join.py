@@ -12,8 +12,8 @@ is left as soon as the shingles that remain cannot reach the similarity asked
 for. Trees hold at most ``TREE_SETS`` sets; a document with more candidates gets
 several trees, in several tasks.
 
-Documents with equal sets are joined first. Each other one then meets the first
-document under each of its shingles, which links large families in linear work.
+Documents with equal sets are joined first. Each other one then meets two of the
+first documents under its shingles, which links large families in linear work.
 Documents under one shingle that are still in different components are compared
 with each other, so no link that joins two components is missed.
 
@@ -153,12 +153,15 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     enough = lambda a, b, most: (100 + MATCH_PERCENT) * most >= MATCH_PERCENT * (a + b)
     possible = lambda a, a_at, b, b_at: enough(a, b, F.least(a - a_at, b - b_at))
     early = met.where("doc != first.doc").where(possible(F.col("size"), F.col("at"), F.col("first.size"), F.col("first.at")))
-    linked = written(_links(early.select("doc", F.col("first.doc").alias("other")), sets), "links")
+    # The first document it shares most with, and the very first one: two trials each.
+    shares = early.groupBy("doc", F.col("first.doc").alias("other")).agg(F.count("*").alias("n"))
+    trials = shares.groupBy("doc").agg(F.array(F.max_by("other", F.struct("n", "other")), F.min("other")).alias("others"))
+    linked = written(_links(trials.select("doc", F.explode("others").alias("other")), sets), "links")
     grouped = met.join(components(linked).select(F.col("node").alias("doc"), "component"), "doc", "left").withColumn("component", F.coalesce("component", "doc"))
     under = Window.partitionBy("shingle")
     apart = grouped.withColumns({"low": F.min("component").over(under), "high": F.max("component").over(under)}).where("low < high")
-    apart = written(apart.select("shingle", "doc", "size", "at", "component", F.col("first.doc").alias("first")), "apart")
-    rest = apart.alias("x").join(apart.alias("y"), F.expr("x.shingle = y.shingle AND x.doc < y.doc AND x.component != y.component AND x.doc != x.first"))
+    apart = written(apart.select("shingle", "doc", "size", "at", "component"), "apart")
+    rest = apart.alias("x").join(apart.alias("y"), F.expr("x.shingle = y.shingle AND x.doc < y.doc AND x.component != y.component"))
     rest = rest.where(possible(F.col("x.size"), F.col("x.at"), F.col("y.size"), F.col("y.at"))).select(F.col("y.doc").alias("doc"), F.col("x.doc").alias("other"))
     final = components(linked.union(_links(rest, sets))).select(F.col("node").alias("doc_id"), "component")
     names = firsts.select("print", "doc_id").join(final, "doc_id", "left").select("print", F.coalesce("component", "doc_id").alias("component"))
