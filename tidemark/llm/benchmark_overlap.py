@@ -21,7 +21,7 @@ once per id pair. Empty tables give no leaks. Extra columns are ignored.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -118,30 +118,39 @@ class Items:
     ids: list
     words: list[list[int]]
     answers: list[list[int]]
-    latent: np.ndarray  # item by rank, scaled so that a full match gives cosine 1
-    basis: np.ndarray
     weights: np.ndarray
-    used: np.ndarray  # cells of words that items have
+    rows: np.ndarray  # for each word cell its row in ``parts``; 0 for words that no item has
+    parts: np.ndarray  # what a word adds to its text's inner product with each item, in the latent space
+    by_size: dict[int, np.ndarray] = field(default_factory=dict)  # columns of ``parts`` for items of one size
+
+    def __post_init__(self):
+        #: Windows for an item are the largest power of two that it fills.
+        self.sizes = np.array([1 << (len(w).bit_length() - 1) for w in self.words])
 
     def leaks(self, own: np.ndarray) -> dict[int, float]:
         """Items that a document's words leak, with the share of the item found."""
         cells = _cells(own)
         weight = self.weights[cells].astype(np.float64) ** 2
         whole = np.concatenate([[0], np.cumsum(weight)])
-        known = np.concatenate([[0], np.cumsum(weight * self.used[cells])])
-        sizes = np.array([1 << max(0, len(w).bit_length() - 1) for w in self.words])
+        rows = self.rows[cells]
+        known = np.concatenate([[0], np.cumsum(weight * (rows > 0))])
+        sizes = self.sizes
         found: dict[int, float] = {}
         for size in np.unique(sizes).tolist():
             starts = np.arange(0, len(own) - size + 1, max(1, size // 4))
             total = whole[starts + size] - whole[starts]
             near = known[starts + size] - known[starts] >= LEAST_COSINE**2 * total
             starts, total = starts[near], total[near]
+            if not len(starts):
+                continue
             group = np.flatnonzero(sizes == size)
+            if size not in self.by_size:
+                self.by_size[size] = np.ascontiguousarray(self.parts[:, group])
+            parts = self.by_size[size]
             for at in range(0, len(starts), 256):
                 some = starts[at : at + 256]
-                seen = cells[some[:, None] + np.arange(size)]
-                latent = np.einsum("ws,wsr->wr", self.weights[seen], self.basis[seen])
-                cosines = latent @ self.latent[group].T / np.sqrt(total[at : at + 256])[:, None]
+                products = parts[rows[some[:, None] + np.arange(size)]].sum(axis=1)
+                cosines = products / np.sqrt(total[at : at + 256])[:, None]
                 for window, item in zip(*np.nonzero(cosines >= LEAST_COSINE), strict=True):
                     item, start = int(group[item]), int(some[window])
                     if found.get(item, 0) < 1:
@@ -182,7 +191,12 @@ def _block(items: DataFrame, weights: np.ndarray) -> Items | None:
     answers = [_item_words(text.rstrip(" .!?\n").replace("!", ".").replace("?", ".").rpartition(".")[2]) for _, text, _ in rows]
     # Its last word ends in the item's own punctuation.
     answers = [own[len(own) - len(answer) :] for answer, (_, _, own) in zip(answers, rows, strict=True)]
-    return Items([r[0] for r in rows], [r[2] for r in rows], answers, latent, basis, weights, used)
+    cells = np.flatnonzero(used)
+    place = np.zeros(COUNT_CELLS, np.int32)
+    place[cells] = np.arange(1, len(cells) + 1)
+    parts = np.zeros((len(cells) + 1, len(rows)), np.float32)
+    parts[1:] = weights[cells, None] * (basis[cells] @ latent.T)
+    return Items([r[0] for r in rows], [r[2] for r in rows], answers, weights, place, parts)
 
 
 def leaked_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
