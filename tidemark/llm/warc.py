@@ -7,8 +7,8 @@ Reading parses the records by their stated lengths and joins the three kinds
 into one nested row per capture.
 
 Null html is an empty payload; a null url is written as ``about:blank``. Rows
-that share a page id (or have none) are captures of their own. Of equal payloads the one with the largest page id is stored.
-An empty table gives empty archives.
+that share a page id (or have none) are captures of their own. Of equal payloads
+the one with the largest page id is stored. An empty table gives empty archives.
 """
 
 from __future__ import annotations
