@@ -9,9 +9,9 @@ The join is exact. Shingles are ordered by rarity in the corpus, and a line is
 filed only under its rarest ones, of which any match shares at least one.
 Partners must also be of similar length and have enough shingles left after the
 shared one. What remains is verified on the full sets. Equal lines are merged
-first. Each line then meets the earliest line under each of its shingles, which
-settles large families of copies in linear work, and only lines that found no
-match there meet all the others.
+first. Each line then meets two of the earliest lines under its shingles, which
+settles large families of copies in linear work. Lines that found no match there
+meet all others with which they share a shingle that is rare among the lines left.
 
 Lines without a word stay. A document all of whose worded lines are removed
 goes; null and empty texts stay as they are. Rows equal in id and text count as
@@ -28,6 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.llm.rare_fronts import may_match, shared_fronts
 from tidemark.llm.shingles import line_borders, prefix_length, set_fingerprint, shingles, slices, text_bytes, word_counts, words
 from tidemark.llm.worktables import written
 from tidemark.sources.tables import read_table
@@ -113,10 +114,15 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     possible = lambda a_size, a_at, b_size, b_at: (100 * F.least(a_size, b_size) >= MATCH_PERCENT * F.greatest(a_size, b_size)) & ((100 + MATCH_PERCENT) * F.least(a_size - a_at, b_size - b_at) >= MATCH_PERCENT * (a_size + b_size))
     sets = written(_full_sets(docs, met.select("place.doc", "place.line", "key").distinct(), common), "line-sets")
     early = met.where(F.col("key") != F.col("first.key")).where(possible(F.col("size"), F.col("at"), F.col("first.size"), F.col("first.at")))
-    matched = written(_verified(early.select("key", F.col("first.key").alias("other")), sets), "matched-lines")
-    a, b = met.join(matched, "key", "left_anti").alias("a"), met.alias("b")
-    rest = a.join(b, F.expr("a.shingle = b.shingle AND b.place < a.place AND b.key != a.first.key")).where(possible(F.col("a.size"), F.col("a.at"), F.col("b.size"), F.col("b.at")))
-    near = matched.union(_verified(rest.select("a.key", F.col("b.key").alias("other")), sets)).withColumn("near", F.lit(True))
+    # The first line it shares most with, and the very first one: two trials each.
+    shares = early.groupBy("key", F.col("first.key").alias("other"), F.col("first.place").alias("place")).agg(F.count("*").alias("n"))
+    trials = shares.groupBy("key").agg(F.array(F.max_by("other", F.struct("n", "other")), F.min_by("other", "place")).alias("others"))
+    matched = written(_verified(trials.select("key", F.explode("others").alias("other")), sets), "matched-lines").withColumn("near", F.lit(True))
+    state = met.select("key", "place").distinct().join(matched, "key", "left").select("key", "place", F.coalesce("near", F.lit(False)).alias("near"))
+    fronts = written(shared_fronts(sets, MATCH_PERCENT).join(state, "key"), "shared-fronts")
+    pairs = fronts.alias("x").join(fronts.alias("y"), F.expr("x.item = y.item AND NOT IF(x.place < y.place, y.near, x.near)") & may_match("x", "y", MATCH_PERCENT))
+    rest = pairs.select(F.expr("IF(x.place < y.place, y.key, x.key)").alias("key"), F.expr("IF(x.place < y.place, x.key, y.key)").alias("other"))
+    near = matched.union(_verified(rest, sets).withColumn("near", F.lit(True)))
     keepers = firsts.select("key", place.alias("keeper")).join(near, "key", "left")
     return lines.join(keepers, "key").where(F.col("near") | (F.col("keeper") < place)).select("doc", "line")
 
