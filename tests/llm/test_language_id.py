@@ -31,6 +31,14 @@ def test_far_texts_are_rejected(spark):
     assert far["rejected"] and far["lang_pred"] == "en"
 
 
+def test_short_texts_near_an_unusual_one_are_kept(spark):
+    learned = [*sentences(ENGLISH, 60, 1), "rains", "over", "jumps"]
+    model = fit(spark.createDataFrame([(t, "en") for t in learned], "text string, lang string"))
+    short = ["it rains over the green forest", "fox jumps over other dog", "jumps and runs", "while it rains"]
+    found = predict(spark.createDataFrame([(t,) for t in short], "text string"), model).collect()
+    assert [r["text"] for r in found if r["rejected"]] == []
+
+
 def test_nothing_to_learn_from(spark):
     empty = spark.createDataFrame([], "text string, lang string")
     model = fit(empty)

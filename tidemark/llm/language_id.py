@@ -5,8 +5,9 @@ dimensions, weighted by log frequency and inverse document frequency and
 normalised. The labelled sample of each language is clustered into several
 centroids (spherical k-means), so a language may have distinct registers. A
 text gets the language of the centroid with the greatest cosine. It is rejected
-if it is further from that centroid than any text like those seen in training:
-below ``REJECT_SHARE`` of the least cosine within the centroid's own sample.
+if it is further from that centroid than texts of the language are from each other:
+below ``REJECT_SHARE`` of the least cosine between a text of the language's sample
+and the sum of the others. A language with a single text rejects nothing.
 
 Fitting reads at most ``SAMPLE_PER_LANGUAGE`` rows of each language, chosen by a
 hash of their text; prediction reads every text in full.
@@ -88,8 +89,16 @@ def _normalised(rows: np.ndarray) -> np.ndarray:
     return rows / np.maximum(length, 1e-12)[:, None]
 
 
-def _clusters(vectors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Unit centroids and the least cosine of each one's members."""
+def _least_cosine(vectors: np.ndarray) -> float:
+    """The least cosine between one of the vectors and the sum of the others."""
+    if len(vectors) < 2:
+        return 0.0
+    others = _normalised(vectors.sum(axis=0) - vectors)
+    return float(np.einsum("ij,ij->i", vectors, others).min())
+
+
+def _clusters(vectors: np.ndarray, k: int) -> np.ndarray:
+    """Unit centroids, each with at least one member."""
     chosen = [0]
     near = vectors @ vectors[0]
     for _ in range(min(k, len(vectors)) - 1):  # each start is the text furthest from the others
@@ -99,10 +108,7 @@ def _clusters(vectors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     for _ in range(20):
         home = (vectors @ centroids.T).argmax(axis=1)
         centroids = _normalised(np.stack([vectors[home == c].sum(axis=0) if (home == c).any() else centroids[c] for c in range(len(centroids))]))
-    cosines = vectors @ centroids.T
-    home = cosines.argmax(axis=1)
-    kept = [c for c in range(len(centroids)) if (home == c).any()]
-    return centroids[kept], np.array([cosines[home == c, c].min() for c in kept])
+    return centroids[np.unique((vectors @ centroids.T).argmax(axis=1))]
 
 
 def fit(labelled: DataFrame) -> LanguageModel:
@@ -134,13 +140,14 @@ def fit(labelled: DataFrame) -> LanguageModel:
         unit = _normalised(own.astype(np.float32) * weights)
         unit = unit[unit.any(axis=1)]
         if len(unit):
-            found, limits = _clusters(unit, CENTROIDS_PER_LANGUAGE)
+            found = _clusters(unit, CENTROIDS_PER_LANGUAGE)
             languages += [lang] * len(found)
             centroids.append(found)
-            least.append(limits)
+            # A centroid may have a single text, which tells nothing of how far others are.
+            least += [_least_cosine(unit)] * len(found)
     if not centroids:
         return LanguageModel([], np.zeros((0, DIMENSIONS), np.float32), np.zeros(0), weights)
-    return LanguageModel(languages, np.concatenate(centroids), REJECT_SHARE * np.concatenate(least), weights)
+    return LanguageModel(languages, np.concatenate(centroids), REJECT_SHARE * np.array(least), weights)
 
 
 def predict(docs: DataFrame, model: LanguageModel, column: str = "text") -> DataFrame:
