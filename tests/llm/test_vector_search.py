@@ -28,6 +28,14 @@ def test_odd_vectors_and_ties(spark):
     assert search(spark, [], 2, 3) == {}
 
 
+def test_small_leaves_are_searched_until_recall_is_reached(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "LEAF_ROWS", 8)
+    points = np.random.default_rng(6).standard_normal((4000, 24)).astype(np.float32)
+    rows = [(i, p.tolist()) for i, p in enumerate(points)]
+    found, right = search(spark, rows, 40, 10), brute_force(rows, range(0, 4000, 40), 10)
+    assert np.mean([len({i for _, i in found[q]} & {i for _, i in near}) / 10 for q, near in right.items()]) >= 0.9
+
+
 @pytest.mark.parametrize("spread", [0, 0.5])
 def test_recall_over_many_leaves(spark, monkeypatch, spread):
     monkeypatch.setattr(vector_search, "LEAF_ROWS", 64)

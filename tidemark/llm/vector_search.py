@@ -3,9 +3,13 @@
 The trees are fitted on a bounded sample: each node splits its share at the
 median along a random direction between two of its points. Every vector is then
 filed under one leaf per tree. A query walks all trees at once: one priority
-queue holds the open branches of the whole forest, nearest first, until
-``SEARCH_LEAVES`` leaves are found. Their vectors are ranked by the exact inner
-product in double precision.
+queue holds the open branches of the whole forest, nearest first, until enough
+leaves are found. Their vectors are ranked by the exact inner product in double
+precision.
+
+How many leaves are enough depends on the table. Up to ``TRIAL_QUERIES`` of the
+queries are first compared with every vector. All queries then search as many
+leaves as it takes to meet ``TRIAL_RECALL`` of the neighbours found that way.
 
 Trees separate by distance, so vectors get one more component that makes their
 lengths equal; the nearest by distance is then the largest inner product.
@@ -29,6 +33,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -37,7 +42,9 @@ from tidemark.sources.tables import read_table
 
 TREES = 10
 LEAF_ROWS = 512
-SEARCH_LEAVES = 96
+TRIAL_QUERIES = 128
+#: A little over the recall of 0.9 that is wanted, as the trial is a sample.
+TRIAL_RECALL = 0.92
 #: Rows the trees are fitted on; more rows than about 64 times this need a larger sample.
 FIT_ROWS = 50_000
 LEAF_BLOCK = 8192
@@ -86,6 +93,13 @@ class Forest:
             heapq.heappush(queue, (away + max(0.0, side) ** 2, tree, 2 * node + 1))
         return found
 
+    def reach(self, query: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+        """How many leaves a search for ``query`` takes to meet each of the vectors."""
+        every = len(self.splits) * 2**self.depth
+        place = np.empty(every, np.int64)
+        place[self.search(query, every)] = np.arange(1, every + 1)
+        return place[self.leaves(vectors)].min(axis=1)
+
 
 def fit_forest(sample: np.ndarray, rows: int, longest: float, seed: int = 0) -> Forest:
     """Trees whose leaves hold about ``LEAF_ROWS`` of ``rows`` vectors each."""
@@ -120,6 +134,42 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1).astype(np.float64)
 
 
+def _leaves_needed(filed: DataFrame, queries: DataFrame, forest: Broadcast, k: int) -> int:
+    """Leaves to search so that ``TRIAL_RECALL`` of the true neighbours are met.
+
+    ``filed`` has vec_id and vector, ``queries`` has query and vector.
+    """
+    trial = queries.orderBy(F.xxhash64("query"), "query").limit(max(1, min(TRIAL_QUERIES, 8192 // k))).toArrow().combine_chunks()
+    if not trial.num_rows:
+        return 1
+    shared = filed.sparkSession.sparkContext.broadcast((trial.column("query").to_numpy(), _matrix(trial.column("vector").combine_chunks())))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names, points = shared.value
+        scores, ids, held = np.zeros((len(names), 0)), np.zeros((len(names), 0), np.int64), np.zeros((len(names), 0, points.shape[1]))
+        for batch in batches:
+            own, some = batch.column(0).to_numpy(), _matrix(batch.column(1))
+            near = np.where(own == names[:, None], -np.inf, points @ some.T)
+            best = np.argsort(-near, axis=1, kind="stable")[:, :k]
+            scores = np.concatenate([scores, np.take_along_axis(near, best, 1)], axis=1)
+            ids, held = np.concatenate([ids, own[best]], axis=1), np.concatenate([held, some[best]], axis=1)
+            best = np.argsort(-scores, axis=1, kind="stable")[:, :k]
+            scores, ids, held = np.take_along_axis(scores, best, 1), np.take_along_axis(ids, best, 1), np.take_along_axis(held, best[:, :, None], 1)
+        query, at = np.nonzero(scores > -np.inf)
+        yield pa.RecordBatch.from_arrays([pa.array(query.astype(np.int32)), pa.array(-scores[query, at]), pa.array(ids[query, at]), pa.array(list(held[query, at]), pa.list_(pa.float64()))], ["query", "away", "vec_id", "vector"])
+
+    def reach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for query, near in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                needed = forest.value.reach(shared.value[1][query], _matrix(near.values.field("vector")))
+                yield pa.RecordBatch.from_arrays([pa.array(needed)], ["leaves"])
+
+    near = filed.select("vec_id", "vector").mapInArrow(compare, "query int, away double, vec_id long, vector array<double>")
+    near = near.groupBy("query").agg(F.slice(F.array_sort(F.collect_list(F.struct("away", "vec_id", "vector"))), 1, k).alias("near"))
+    needed = np.sort(near.mapInArrow(reach, "leaves long").toArrow().column(0).to_numpy())
+    return int(needed[math.ceil(TRIAL_RECALL * len(needed)) - 1]) if len(needed) else 1
+
+
 def nearest(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
     """For each row of ``vec_id, embedding`` that ``is_query``, its ``k`` nearest others.
 
@@ -149,7 +199,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [[leaf * blocks + b for leaf in forest.value.search(q, SEARCH_LEAVES) for b in range(blocks)] for q in _matrix(batch.column(1))]
+            found = [[leaf * blocks + b for leaf in forest.value.search(q, enough) for b in range(blocks)] for q in _matrix(batch.column(1))]
             take = pa.array(np.repeat(np.arange(batch.num_rows), [len(f) for f in found]))
             yield pa.RecordBatch.from_arrays([pa.array([leaf for f in found for leaf in f], pa.int64()), batch.column(0).take(take), batch.column(1).take(take)], ["leaf", "query", "vector"])
 
@@ -168,7 +218,9 @@ def nearest(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
 
     queries = usable.where("is_query").select("vec_id", "vector").distinct()
     queries = queries.withColumn("query", F.min("vec_id").over(Window.partitionBy("vector")))
-    places = queries.where("vec_id = query").select("query", "vector").mapInArrow(walk, "leaf long, query long, vector array<double>")
+    distinct = queries.where("vec_id = query").select("query", "vector")
+    enough = _leaves_needed(filed, distinct, forest, k)
+    places = distinct.mapInArrow(walk, "leaf long, query long, vector array<double>")
     leaves = filed.mapInArrow(file, "leaf long, vec_id long, vector array<double>")
     ranked = places.groupBy("leaf").cogroup(leaves.groupBy("leaf")).applyInPandas(rank, "query long, found array<struct<away: double, vec_id: long>>")
     merged = ranked.groupBy("query").agg(F.slice(F.array_sort(F.array_distinct(F.flatten(F.collect_list("found")))), 1, k + 1).alias("found"))
