@@ -1,10 +1,12 @@
 import random
 
+import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tidemark.llm import benchmark_overlap
 from tidemark.llm.benchmark_overlap import common_subsequence, leaked_items
+from tidemark.llm.shingles import COUNT_CELLS
 
 VOCABULARY = [f"{a}{b}{c}" for a in "bdfgklmnprst" for b in "aeiou" for c in "bdfgklmnprst"]
 COMMON = "the of and to in is that it for was".split()
@@ -50,6 +52,17 @@ def test_copies_and_paraphrases_are_found_and_clean_texts_left_alone(spark, monk
     assert len(pairs) >= 0.9 * len(expected)
 
 
+def test_large_blocks_keep_every_item_whole(spark):
+    pick = random.Random(4)
+    items = [(i, prose(pick, 40)) for i in range(300)]
+    weights = np.ones(COUNT_CELLS, np.float32)
+    block = benchmark_overlap._block(spark.createDataFrame(items, "item_id long, text string"), weights)
+    for i, own in enumerate(block.words):
+        cells = benchmark_overlap._cells(np.array(own, np.uint64))
+        length = np.linalg.norm(np.bincount(cells))
+        assert block.parts[block.rows[cells], i].sum() / length > 0.99
+
+
 def test_empty_tables(spark):
     docs, items = (spark.createDataFrame([], s) for s in ("doc_id long, text string", "item_id long, text string"))
     assert leaked_items(docs, items).count() == 0

@@ -12,7 +12,9 @@ longest common subsequence with the text around the window holds at least
 ``COPY_SHARE`` of the item. Paraphrases that keep ``PARAPHRASE_SHARE`` count if
 the item's answer, its last sentence, also stands there word for word.
 
-Items are taken in blocks of ``BLOCK_ITEMS``, so what tasks receive is bounded.
+Items are taken in blocks of about ``BLOCK_ITEMS``, so what tasks receive is
+bounded. A block's space has a direction for every item, so cosines mean the same
+however many items there are.
 Null or empty texts and items without words match nothing. Rows without an id are
 searched like others; repeated rows and items give repeated and equal results
 once per id pair. Empty tables give no leaks. Extra columns are ignored.
@@ -32,8 +34,7 @@ from tidemark.llm.shingles import COUNT_CELLS, slices, text_bytes, word_counts,
 from tidemark.llm.worktables import written
 from tidemark.sources.tables import read_table
 
-BLOCK_ITEMS = 512
-RANK = 256
+BLOCK_ITEMS = 256
 POWER_STEPS = 2
 LEAST_COSINE = 0.4
 COPY_SHARE = 0.75
@@ -179,7 +180,7 @@ def _block(items: DataFrame, weights: np.ndarray) -> Items | None:
     rows = [r for r in rows if r[2]]
     if not rows:
         return None
-    basis = latent_space(items, weights, min(RANK, len(rows))).astype(np.float32)
+    basis = latent_space(items, weights, len(rows)).astype(np.float32)
     latent = np.zeros((len(rows), basis.shape[1]), np.float32)
     used = np.zeros(COUNT_CELLS, bool)
     for i, (_, _, own) in enumerate(rows):
