@@ -63,6 +63,13 @@ def test_large_blocks_keep_every_item_whole(spark):
         assert block.parts[block.rows[cells], i].sum() / length > 0.99
 
 
+def test_documents_shorter_than_a_window_are_compared(spark):
+    item = prose(random.Random(5), 38)
+    docs = [(1, " ".join(item.split()[:30])), (2, " ".join(item.split()[:20])), (3, prose(random.Random(6), 30))]
+    found = leaked_items(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame([(7, item)], "item_id long, text string")).collect()
+    assert [(r["doc_id"], r["item_id"]) for r in found] == [(1, 7)]
+
+
 def test_empty_tables(spark):
     docs, items = (spark.createDataFrame([], s) for s in ("doc_id long, text string", "item_id long, text string"))
     assert leaked_items(docs, items).count() == 0

@@ -130,6 +130,8 @@ class Items:
 
     def leaks(self, own: np.ndarray) -> dict[int, float]:
         """Items that a document's words leak, with the share of the item found."""
+        if not len(own):
+            return {}
         cells = _cells(own)
         weight = self.weights[cells].astype(np.float64) ** 2
         whole = np.concatenate([[0], np.cumsum(weight)])
@@ -138,9 +140,10 @@ class Items:
         sizes = self.sizes
         found: dict[int, float] = {}
         for size in np.unique(sizes).tolist():
-            starts = np.arange(0, len(own) - size + 1, max(1, size // 4))
-            total = whole[starts + size] - whole[starts]
-            near = known[starts + size] - known[starts] >= LEAST_COSINE**2 * total
+            width = min(size, len(own))  # a shorter document is one window
+            starts = np.arange(0, len(own) - width + 1, max(1, width // 4))
+            total = whole[starts + width] - whole[starts]
+            near = known[starts + width] - known[starts] >= LEAST_COSINE**2 * total
             starts, total = starts[near], total[near]
             if not len(starts):
                 continue
@@ -150,12 +153,12 @@ class Items:
             parts = self.by_size[size]
             for at in range(0, len(starts), 256):
                 some = starts[at : at + 256]
-                products = parts[rows[some[:, None] + np.arange(size)]].sum(axis=1)
+                products = parts[rows[some[:, None] + np.arange(width)]].sum(axis=1)
                 cosines = products / np.sqrt(total[at : at + 256])[:, None]
                 for window, item in zip(*np.nonzero(cosines >= LEAST_COSINE), strict=True):
                     item, start = int(group[item]), int(some[window])
                     if found.get(item, 0) < 1:
-                        share = self._share(item, own[max(0, start - len(self.words[item])) : start + size + len(self.words[item])].tolist())
+                        share = self._share(item, own[max(0, start - len(self.words[item])) : start + width + len(self.words[item])].tolist())
                         if share:
                             found[item] = max(found.get(item, 0), share)
         return found
