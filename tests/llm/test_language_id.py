@@ -32,9 +32,9 @@ def test_far_texts_are_rejected(spark):
 
 
 def test_short_texts_near_an_unusual_one_are_kept(spark):
-    learned = [*sentences(ENGLISH, 60, 1), "rains", "over", "jumps"]
+    learned = [*sentences(ENGLISH, 60, 1), "please send money before tuesday"]
     model = fit(spark.createDataFrame([(t, "en") for t in learned], "text string, lang string"))
-    short = ["it rains over the green forest", "fox jumps over other dog", "jumps and runs", "while it rains"]
+    short = ["send papers on monday", "money for lunch", "please wait here", "tuesday morning"]
     found = predict(spark.createDataFrame([(t,) for t in short], "text string"), model).collect()
     assert [r["text"] for r in found if r["rejected"]] == []
 
