@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidemark.commerce import ENTITIES, ORDERS
-from tidemark.operators import latest, quality
+from tidemark.operators import latest, merge, quality
 from tidemark.operators.typed import parse_payload, type_raw
 from tidemark.plans import bronze, end_to_end, silver
 from tidemark.plans.silver import SilverStore, build_silver
@@ -83,8 +83,8 @@ def test_stop_before_publish_leaves_old_table_and_mark(spark, sf001, monkeypatch
     def stop(*args, **kwargs):
         raise RuntimeError("stopped")
 
-    monkeypatch.setattr(silver, "publish", stop)
-    with pytest.raises(RuntimeError):
+    monkeypatch.setattr(merge, "publish", stop)
+    with pytest.raises(RuntimeError, match="stopped"):
         build_silver(spark, ORDERS, bronze_log, store)
     assert current_version(spark, store.current(ORDERS)) == published
     assert store.read_marks(spark).count() == marks_before
@@ -140,25 +140,6 @@ def test_raw_to_gold_twice_keeps_silver(spark, sf001):
         assert _multiset(store.read_state(spark, spec), spec.typed_names) == first[spec.name]
 
 
-def test_key_broadcast_merge_equals_full_merge(spark, sf001):
-    from tidemark.operators.merge import merge_latest
-
-    stored = read_table(spark, sf001, "order_state").select(*ORDERS.typed_names, "ingestion_ts")
-    # Made-up increment: some stored keys with newer, older and tied versions, plus new keys.
-    sample = stored.limit(40)
-    incoming = (
-        sample.withColumn("updated_at", F.col("updated_at") + F.expr("INTERVAL 1 DAY") * (F.abs(F.hash("order_id")) % 3 - 1))
-        .withColumn("quantity", F.col("quantity") + 100)
-        .unionByName(sample.limit(5).withColumn("order_id", F.concat(F.col("order_id"), F.lit("-new"))))
-    )
-    cols = ORDERS.typed_names + ["ingestion_ts"]
-    order = ("updated_at", "ingestion_ts")
-    full = merge_latest(stored, incoming, "order_id", order, cols)
-    keyed = merge_latest(stored, incoming, "order_id", order, cols, incoming_keys=incoming.count())
-    assert _multiset(full, cols) == _multiset(keyed, cols)
-    assert keyed.count() == stored.count() + 5
-
-
 def test_quarantine_trend_matches_run_violations(spark, sf001):
     store = SilverStore(_store())
     bronze_log = read_table(spark, sf001, "bronze_log")
@@ -168,17 +149,3 @@ def test_quarantine_trend_matches_run_violations(spark, sf001):
     for name, run in runs.items():
         assert per_entity.get(name, 0) <= run.violations
         assert (per_entity.get(name, 0) > 0) == (run.rejected_rows > 0)
-
-
-def test_key_limit_follows_broadcast_threshold(spark):
-    from tidemark.operators.merge import session_key_limit
-
-    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    try:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "64MB")
-        assert session_key_limit(spark, bytes_per_key=64) == 1 << 20
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-        assert session_key_limit(spark) == 0
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
-    assert session_key_limit(spark) > 0

@@ -117,3 +117,9 @@ def test_a_clock_behind_the_ingestion_date_quarantines_nothing_twice(spark, sf00
         silver.build_silver(spark, ORDERS, log, store, run_ts=early)
         counts.append(store.read_quarantine(spark, ORDERS).count())
     assert counts[0] == counts[1] > 0
+
+
+def test_a_payload_is_parsed_once_for_all_fields(spark, sf001):
+    rows = parse_payload(bronze.entity_rows(read_table(spark, sf001, "bronze_log"), "orders"), ORDERS)
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("from_json(StructField") == 1

@@ -1,70 +1,65 @@
 """Upserting incoming rows into a current-state table.
 
-Stored and incoming rows are compared per key and the newest whole row wins,
-whichever side it is on; there are no deletes. Each key has at most one
-stored and one incoming row, so the rank-1 window never sees a large group.
+Stored and incoming rows are compared per key and the newest whole row wins, whichever
+side it is on; there are no deletes. Only keys and versions of the stored table are read
+for that, and joined with the increment's keys. Spark broadcasts the smaller side where
+its measured size allows.
 
-When the caller knows the increment holds few keys (a counted, bounded
-number), those keys are broadcast: stored rows with other keys pass straight
-through to the output with no shuffle, and only stored rows whose key is in
-the increment are ranked against it. Beyond that bound the whole stored table
-is shuffled and ranked with the increment.
+A table that is published in partitions is upserted in place: the partitions that a
+changed row is in, or was in before, are written anew, and all others keep their files.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators.latest import latest_per_key
+from tidemark.sources.versions import Version, publish
 
-# Incoming key counts up to this bound are broadcast (a few tens of MB of keys).
-BROADCAST_KEY_LIMIT = 1_000_000
 
-# Bytes one broadcast key is assumed to take: key text plus hash-table overhead.
-BYTES_PER_KEY = 64
-
-_SIZE_UNITS = {"": 1, "b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30}
+def _newer(stored: DataFrame, incoming: DataFrame, key: str, order_columns: Sequence[str], partition: str | None = None) -> DataFrame:
+    """Incoming rows at least as new as what is stored for their key.
 
+    ``_places`` has the partitions in which the key is stored. Structs compare field by
+    field, NULL lowest.
+    """
+    place = F.struct(F.col(partition).alias("at") if partition else F.lit(0).alias("at"))
+    # Named alike on both sides, as structs only compare with equal field names.
+    age = F.struct(*(F.col(c).alias(f"_{i}") for i, c in enumerate(order_columns)))
+    touched = stored.select(key, age.alias("_held"), place.alias("_place")).join(incoming.select(key), key)
+    held = touched.groupBy(key).agg(F.max("_held").alias("_held"), F.collect_set("_place").alias("_places"))
+    return incoming.join(held, key, "left").where(F.col("_held").isNull() | (age >= F.col("_held"))).drop("_held")
 
-def session_key_limit(spark: SparkSession, bytes_per_key: int = BYTES_PER_KEY) -> int:
-    """How many keys fit the session's broadcast budget (0 when broadcasting is off)."""
-    text = (spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10MB") or "").strip().lower()
-    match = re.fullmatch(r"(-?[0-9]+)\s*([a-z]*)", text)
-    if not match or match.group(2) not in _SIZE_UNITS:
-        return 0
-    budget = int(match.group(1)) * _SIZE_UNITS[match.group(2)]
-    return max(0, budget // bytes_per_key)
 
+def merge_latest(stored: DataFrame, incoming: DataFrame, key: str, order_columns: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Per key keep the row greatest by ``order_columns`` (NULL lowest); incoming wins ties.
 
-def _rank(stored: DataFrame, incoming: DataFrame, key: str, order_columns: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    s = stored.select(*columns).withColumn("_incoming", F.lit(0))
-    i = incoming.select(*columns).withColumn("_incoming", F.lit(1))
-    order = [F.col(c).desc_nulls_last() for c in order_columns] + [F.col("_incoming").desc()]
-    return latest_per_key(s.unionByName(i), key, order).drop("_incoming")
+    ``incoming`` has at most one row per key.
+    """
+    newer = _newer(stored, incoming, key, order_columns)
+    return stored.join(newer.select(key), key, "left_anti").select(*columns).unionByName(newer.select(*columns))
 
 
-def merge_latest(
-    stored: DataFrame,
-    incoming: DataFrame,
-    key: str,
-    order_columns: Sequence[str],
-    columns: Sequence[str],
-    incoming_keys: int | None = None,
-    broadcast_key_limit: int = BROADCAST_KEY_LIMIT,
-) -> DataFrame:
-    """Per key keep the row greatest by ``order_columns`` (NULL lowest); incoming wins ties.
+def upsert_version(
+    spark: SparkSession, version: Version, incoming: DataFrame, key: str, order_columns: Sequence[str], partition: str
+) -> Version:
+    """Merge rows into a published table and publish the partitions that change.
 
-    ``incoming_keys`` is the counted number of rows in ``incoming`` (one per
-    key); when it is within ``broadcast_key_limit`` the key-broadcast path is
-    taken.
+    ``incoming`` has the table's columns and at most one row per key. Without a newer row
+    the version stays current.
     """
-    if incoming_keys is None or incoming_keys > broadcast_key_limit:
-        return _rank(stored, incoming, key, order_columns, columns)
-    keys = F.broadcast(incoming.select(key).where(F.col(key).isNotNull()))
-    untouched = stored.join(keys, key, "left_anti").select(*columns)
-    touched = stored.join(keys, key, "left_semi")
-    return untouched.unionByName(_rank(touched, incoming, key, order_columns, columns))
+    stored = version.read(spark)
+    newer = _newer(stored, incoming, key, order_columns, partition).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        places = F.array_union(F.array(F.struct(F.col(partition).alias("at"))), F.coalesce("_places", F.array().cast(newer.schema["_places"].dataType)))
+        changed = [r["at"] for r in newer.select(F.explode(places).alias("p")).select("p.at").distinct().collect()]
+        if not changed:
+            return version
+        kept = version.read(spark, version.holding(partition, changed)).join(newer.select(key), key, "left_anti")
+        columns = version.schema.fieldNames()
+        return publish(kept.select(*columns).unionByName(newer.select(*columns)), version.table_dir, partition, based_on=version, replaces=changed)
+    finally:
+        newer.unpersist()

@@ -51,9 +51,12 @@ def parse_payload(bronze: DataFrame, spec: EntitySpec, keep_payload: bool = True
     Unknown fields are ignored; absent fields, and all fields of a payload
     that is not a JSON object, are NULL.
     """
-    record = F.from_json(F.when(is_json_object("payload"), F.regexp_replace("payload", BARE_NUMBER, '$1"$2"')), payload_schema(spec))
-    lineage = [F.col(c) for c in BRONZE_LINEAGE] + ([F.col("payload")] if keep_payload else [])
-    return bronze.select(*_typed_fields(spec, lambda c: record[c]), *lineage)
+    text = F.when(is_json_object("payload"), F.regexp_replace("payload", BARE_NUMBER, '$1"$2"'))
+    # In a column of its own and with an option set, so that Spark parses once and not for each field.
+    record = F.from_json(text, payload_schema(spec), {"mode": "PERMISSIVE"})
+    lineage = [*BRONZE_LINEAGE, *(["payload"] if keep_payload else [])]
+    fields = _typed_fields(spec, lambda c: F.col("_record")[c])
+    return bronze.select(record.alias("_record"), *dict.fromkeys([*lineage, "payload"])).select(*fields, *lineage)
 
 
 def is_json_object(payload: str | Column = "payload") -> Column:

@@ -6,15 +6,18 @@ packed as a JSON object of their stored text, NULL fields left out, plus the
 source system, entity, landing path, one batch id and one ingestion time
 shared by all entities of the run.
 
-A batch counts only once it is listed in ``bronze_batches``, which is written
-after the batch's rows. What a stopped run left behind is never listed, so
-``read_committed`` does not see it, and the next run lands those rows again.
+Every run appends its rows as a new version of the log, partitioned by ingestion
+date. What a stopped run left behind is in no version, so ``read_committed`` does not
+see it, and the next run lands those rows again. Many runs leave many small files;
+``compact`` merges them.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections import Counter
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,13 +26,13 @@ from pyspark.sql import functions as F
 from tidemark.commerce import ENTITIES, entity
 from tidemark.operators.typed import is_json_object, parse_payload
 from tidemark.session import new_run_folder, use_utc
-from tidemark.sources.tables import read_optional, read_table, table_path
+from tidemark.sources.tables import read_table, table_path
+from tidemark.sources.versions import Version, current_version, hadoop_fs, publish, read_current
 
 BRONZE_SCHEMA = (
     "payload string, source_system string, entity string, source_file string,"
     " ingestion_ts timestamp, ingestion_date date, batch_id string"
 )
-BATCH_SCHEMA = "batch_id string, stream_batch string, ingestion_ts timestamp"
 BRONZE_COLUMNS = ("payload", "source_system", "entity", "source_file", "ingestion_ts", "ingestion_date", "batch_id")
 
 
@@ -53,43 +56,56 @@ def pack_rows(raw: DataFrame, entity_name: str, source_system: str, batch_id: st
     )
 
 
-def read_batches(spark: SparkSession, bronze_path: str) -> DataFrame:
-    """The batches that landed completely in the bronze log at a path."""
-    return read_optional(spark, bronze_path.rpartition("/")[0], "bronze_batches", BATCH_SCHEMA)
-
-
 def read_committed(spark: SparkSession, bronze_path: str) -> DataFrame:
-    """Rows of the bronze log at a path, without those of batches that never completed."""
-    root, _, name = bronze_path.rpartition("/")
-    rows = read_optional(spark, root, name.removesuffix(".parquet"), BRONZE_SCHEMA)
-    return rows.join(read_batches(spark, bronze_path).select("batch_id"), "batch_id", "left_semi").select(*BRONZE_COLUMNS)
+    """Rows of the bronze log at a path, without those of runs that never completed."""
+    return read_current(spark, bronze_path, BRONZE_SCHEMA)
 
 
-def append_bronze(
-    rows: DataFrame, bronze_path: str, batch_id: str, ingestion_ts: dt.datetime, stream_batch: str | None = None
-) -> dict[str, int]:
-    """Append bronze rows partitioned by ingestion date, then list the batch; rows landed per entity.
+def append_bronze(rows: DataFrame, bronze_path: str, batch_id: str, notes: Mapping | None = None) -> dict[str, int]:
+    """Append the rows of one batch as a new version of the log; rows landed per entity.
 
-    Counts are read back from the batch just written; the read is pruned to
-    its ingestion-date partition.
+    Counts are read back from the files just written.
     """
-    rows.write.mode("append").partitionBy("ingestion_date").parquet(bronze_path)
-    ingestion_date = ingestion_ts.date()
     spark = rows.sparkSession
-    landed = (
-        spark.read.schema(BRONZE_SCHEMA)
-        .parquet(bronze_path)
-        .where((F.col("ingestion_date") == F.lit(ingestion_date)) & (F.col("batch_id") == F.lit(batch_id)))
-        .groupBy("entity")
-        .agg(F.count(F.lit(1)).alias("rows"))
-        .collect()
-    )
-    counts = {n: 0 for n in sorted(ENTITIES)}
-    counts.update({r["entity"]: r["rows"] for r in landed})
-    done = spark.createDataFrame([(batch_id, stream_batch)], "batch_id string, stream_batch string")
-    done = done.withColumn("ingestion_ts", F.lit(ingestion_ts).cast("timestamp"))
-    done.coalesce(1).write.mode("append").parquet(table_path(bronze_path.rpartition("/")[0], "bronze_batches"))
-    return counts
+    before = current_version(spark, bronze_path)
+    after = publish(rows, bronze_path, "ingestion_date", based_on=before, notes=notes)
+    new = set(after.folders) - set(before.folders if before else ())
+    landed = after.read(spark, new).where(F.col("batch_id") == batch_id).groupBy("entity").agg(F.count("*").alias("rows"))
+    return dict.fromkeys(sorted(ENTITIES), 0) | {r["entity"]: r["rows"] for r in landed.collect()}
+
+
+def _files(spark: SparkSession, folder: str) -> list[int]:
+    """Sizes of the data files in a folder."""
+    fs, path = hadoop_fs(spark, folder)
+    return [s.getLen() for s in fs.listStatus(path) if not s.getPath().getName().startswith(("_", "."))]
+
+
+def compact(spark: SparkSession, bronze_path: str, target_bytes: int = 128 << 20) -> Version | None:
+    """Merge the files of each ingestion date into as few of about ``target_bytes`` as hold them.
+
+    No row changes. Dates that have no file too many keep theirs. The old version stays
+    readable until the new one is listed, and the old files stay for those who read them.
+    """
+    version = current_version(spark, bronze_path)
+    if version is None:
+        return None
+    files, size = Counter(), Counter()
+    for folder in version.folders:
+        sizes = _files(spark, f"{version.table_dir}/{folder}")
+        date = folder.rpartition("=")[2]
+        files[date] += len(sizes)
+        size[date] += sum(sizes)
+    wanted = {date: max(1, -(-size[date] // target_bytes)) for date in files}
+    dates = [date for date in files if files[date] > wanted[date]]
+    if not dates:
+        return version
+    shares = F.broadcast(spark.createDataFrame([(dt.date.fromisoformat(d), wanted[d]) for d in dates], "ingestion_date date, files long"))
+    rows = version.read(spark, version.holding("ingestion_date", dates)).join(shares, "ingestion_date")
+    # Rows are dealt in turn, so copies of one payload do not fill a file; a task that is repeated deals alike.
+    dealt = rows.withColumn("file", F.monotonically_increasing_id() % F.col("files"))
+    tasks = min(sum(wanted[d] for d in dates), 10_000)
+    arranged = dealt.repartition(tasks, "ingestion_date", "file").select(*version.schema.fieldNames())
+    return publish(arranged, bronze_path, "ingestion_date", based_on=version, replaces=dates, rebalance=False)
 
 
 def landing_rows(
@@ -120,7 +136,7 @@ def ingest(
     if known_bronze is not None:
         landed_files = known_bronze.select("entity", "source_file").distinct()
         rows = rows.join(landed_files, ["entity", "source_file"], "left_anti").select(*BRONZE_COLUMNS)
-    return batch_id, append_bronze(rows, bronze_path, batch_id, ingestion_ts)
+    return batch_id, append_bronze(rows, bronze_path, batch_id)
 
 
 def raw_tables_of(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
@@ -158,7 +174,7 @@ def bronze_ingest_job(spark: SparkSession, tables_dir: str, source_system: str =
     store = new_run_folder(spark, "bronze")
     path = table_path(store, "bronze_log")
     batch_id, _ = ingest(spark, raw_tables_of(spark, tables_dir), path, source_system)
-    return read_table(spark, store, "bronze_log").where(F.col("batch_id") == batch_id).select(*BRONZE_COLUMNS)
+    return read_committed(spark, path).where(F.col("batch_id") == batch_id)
 
 
 def bronze_ingest_new_files_job(
@@ -174,9 +190,7 @@ def bronze_ingest_new_files_job(
     path = table_path(store, "bronze_log")
     known = read_table(spark, tables_dir, "bronze_log").select(*BRONZE_COLUMNS).unionByName(read_committed(spark, path))
     batch_id, _ = ingest(spark, raw_tables_of(spark, tables_dir), path, source_system, known_bronze=known)
-    return read_optional(spark, store, "bronze_log", BRONZE_SCHEMA).where(F.col("batch_id") == batch_id).select(
-        *BRONZE_COLUMNS
-    )
+    return read_committed(spark, path).where(F.col("batch_id") == batch_id)
 
 
 def bronze_entity_rows(spark: SparkSession, tables_dir: str, entity_name: str = "orders") -> DataFrame:

@@ -22,7 +22,7 @@ from tidemark.functions.parsing import utc_date
 from tidemark.plans.concurrent import run_side_by_side
 from tidemark.session import new_run_folder, use_utc
 from tidemark.sources.tables import read_table
-from tidemark.sources.versions import publish
+from tidemark.sources.versions import Version, publish
 
 GOLD_TABLES = ("fact_orders", "daily_sales", "customer_lifetime_value", "payment_metrics", "funnel_metrics")
 STATE_TABLES = ("customer_state", "product_state", "order_state", "payment_state", "event_state")
@@ -50,16 +50,9 @@ def order_amounts(orders: DataFrame) -> DataFrame:
     )
 
 
-def fact_orders(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """One row per order with amounts, the customer's location and the product's category."""
-    o = orders.select(
-        "order_id", "customer_id", "product_id", "order_ts", "quantity",
-        "unit_price", "discount_amount", "order_status",
-    )
-    c = customers.select("customer_id", "city", "state")
-    p = products.select("product_id", "category", "product_name")
-    joined = o.join(c, "customer_id", "left").join(p, "product_id", "left")
-    return joined.select(
+def order_facts(orders: DataFrame) -> DataFrame:
+    """One row per order with its date and amounts."""
+    return orders.select(
         "order_id",
         "customer_id",
         "product_id",
@@ -70,13 +63,25 @@ def fact_orders(orders: DataFrame, customers: DataFrame, products: DataFrame) ->
         "discount_amount",
         net_amount().cast("decimal(24,2)").alias("net_amount"),
         "order_status",
-        "city",
-        "state",
-        "category",
-        "product_name",
     )
 
 
+def with_location(facts: DataFrame, customers: DataFrame) -> DataFrame:
+    """Order facts with the customer's current city and state."""
+    return facts.join(customers.select("customer_id", "city", "state"), "customer_id", "left").select(*facts.columns, "city", "state")
+
+
+def with_product(facts: DataFrame, products: DataFrame) -> DataFrame:
+    """Order facts with the product's category and name."""
+    attributes = ("category", "product_name")
+    return facts.join(products.select("product_id", *attributes), "product_id", "left").select(*facts.columns, *attributes)
+
+
+def fact_orders(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """One row per order with amounts, the customer's location and the product's category."""
+    return with_product(with_location(order_facts(orders), customers), products)
+
+
 def daily_sales(fact: DataFrame) -> DataFrame:
     """Per order date, customer state and product category; cancelled orders included."""
     return fact.groupBy("order_date", "state", "category").agg(
@@ -196,11 +201,11 @@ def build_gold(
     partition survives. The fact is published first and read back, so the
     tables derived from it reuse the stored fact instead of recomputing joins.
     """
-    published = {}
+    published: dict[str, Version] = {}
     published["fact_orders"] = publish(
         fact_orders(orders, customers, products), f"{gold_root}/fact_orders", GOLD_PARTITIONS["fact_orders"]
     )
-    fact = spark.read.parquet(published["fact_orders"])
+    fact = published["fact_orders"].read(spark)
     derived = {
         "daily_sales": daily_sales(fact),
         "customer_lifetime_value": customer_lifetime_value(fact),
@@ -215,7 +220,7 @@ def build_gold(
             }
         )
     )
-    return row_counts({name: spark.read.parquet(published[name]) for name in GOLD_TABLES})
+    return row_counts({name: published[name].read(spark) for name in GOLD_TABLES})
 
 
 # --- queries over a table folder ------------------------------------------------
@@ -235,8 +240,7 @@ def _fact(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _published(spark: SparkSession, name: str, df: DataFrame, gold_root: str | None) -> DataFrame:
     """Replace one gold table and return what is read back from it."""
-    path = publish(df, f"{gold_root or new_run_folder(spark, 'gold')}/{name}", GOLD_PARTITIONS[name])
-    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
+    return publish(df, f"{gold_root or new_run_folder(spark, 'gold')}/{name}", GOLD_PARTITIONS[name]).read(spark)
 
 
 def order_amounts_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -266,7 +270,8 @@ def daily_sales_sorted_report(spark: SparkSession, tables_dir: str) -> DataFrame
 def customer_lifetime_value_report(spark: SparkSession, tables_dir: str, gold_root: str | None = None) -> DataFrame:
     """Lifetime value per customer over orders not cancelled. Replaces the gold table."""
     use_utc(spark)
-    return _published(spark, "customer_lifetime_value", customer_lifetime_value(_fact(spark, tables_dir)), gold_root)
+    located = with_location(order_facts(_state(spark, tables_dir, "order_state")), _state(spark, tables_dir, "customer_state"))
+    return _published(spark, "customer_lifetime_value", customer_lifetime_value(located), gold_root)
 
 
 def payment_metrics_report(spark: SparkSession, tables_dir: str, gold_root: str | None = None) -> DataFrame:

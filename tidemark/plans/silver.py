@@ -3,7 +3,8 @@
 Per entity: parse the bronze payloads, keep versions at or after the stored
 mark, keep the latest version per key, validate, quarantine the rejects with
 their raw payload, report the run's counts, upsert the accepted rows into the
-current table, publish it as a new version, and only then advance the mark.
+current table, publish the partitions that change as a new version, and only then
+advance the mark.
 
 Every step is safe to repeat: quarantine rows already stored are not stored
 again, the upsert keeps the newer row whichever side it is on, and the mark
@@ -15,6 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 import threading
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -32,13 +34,13 @@ from tidemark.operators.marks import (
     marks_as_micros,
     since_mark,
 )
-from tidemark.operators.merge import merge_latest, session_key_limit
+from tidemark.operators.merge import merge_latest, upsert_version
 from tidemark.operators.typed import parse_payload, type_raw
 from tidemark.plans.bronze import entity_rows, run_clock
 from tidemark.plans.concurrent import run_side_by_side
 from tidemark.session import new_run_folder, use_utc
 from tidemark.sources.tables import read_optional, read_table, table_path
-from tidemark.sources.versions import publish, read_current
+from tidemark.sources.versions import Version, current_version, publish, read_current
 from tidemark.spec import EntitySpec
 
 # Appends to the tables all entities share (report, marks) go one at a time:
@@ -92,10 +94,6 @@ def quarantine_schema(spec: EntitySpec) -> str:
     )
 
 
-def state_columns(spec: EntitySpec) -> list[str]:
-    return spec.typed_names + list(spec.lineage)
-
-
 @dataclass
 class SilverRun:
     entity: str
@@ -104,10 +102,21 @@ class SilverRun:
     rejected_rows: int = 0
     violations: int = 0
     mark_micros: int | None = None
-    published: str | None = None
+    published: Version | None = None
     extra: dict = field(default_factory=dict)
 
 
+#: Partitions of a current table without a date, so that a small increment need not rewrite the whole table.
+KEY_BUCKETS = 16
+
+
+def _placed(df: DataFrame, spec: EntitySpec) -> DataFrame:
+    """Rows with the partition column of the entity's current table."""
+    if spec.date_column:
+        return df
+    return df.withColumn(spec.partition_column, F.pmod(F.xxhash64(spec.key), F.lit(KEY_BUCKETS)).cast("int"))
+
+
 def _conform(df: DataFrame, schema: str) -> DataFrame:
     """Select and cast a stored table to the declared columns and types."""
     spark = df.sparkSession
@@ -129,7 +138,9 @@ def build_silver(
     """Run the incremental transform of one entity and publish its current table.
 
     ``marks`` and ``stored`` default to the store's own mark table and current
-    version; ``mark_override_micros`` replaces the stored mark (backfill).
+    version; ``mark_override_micros`` replaces the stored mark (backfill). The store's
+    own table is upserted in place; another ``stored`` is written whole, with the
+    increment merged in.
 
     The mark compares a version inside the payload, so it cannot prune the
     bronze scan. A caller who knows that no version at or after the mark was
@@ -140,7 +151,6 @@ def build_silver(
     run_ts = run_ts or run_clock()
     run_date = run_ts.date()
     marks = marks if marks is not None else store.read_marks(spark)
-    stored = stored if stored is not None else store.read_state(spark, spec)
     stored_mark = mark_micros(marks, spec.mark_key)
     mark = mark_override_micros if mark_override_micros is not None else stored_mark
 
@@ -166,16 +176,7 @@ def build_silver(
             _report(spark, run, store, run_date)
 
         incoming = quality.accepted(checked).withColumn("processed_ts", F.lit(run_ts).cast("timestamp"))
-        merged = merge_latest(
-            _conform(stored, spec.state_schema()),
-            incoming,
-            spec.key,
-            (spec.version, "ingestion_ts"),
-            state_columns(spec),
-            incoming_keys=run.accepted_rows,
-            broadcast_key_limit=session_key_limit(spark),
-        )
-        run.published = publish(merged, store.current(spec), spec.date_column, run_ts)
+        run.published = _upsert(spark, spec, store.current(spec), stored, incoming, (spec.version, "ingestion_ts"), spec.state_schema())
     finally:
         checked.unpersist()
 
@@ -189,6 +190,19 @@ def build_silver(
     return run
 
 
+def _upsert(
+    spark: SparkSession, spec: EntitySpec, table_dir: str, stored: DataFrame | None, incoming: DataFrame, order: Sequence[str], schema: str
+) -> Version:
+    """Publish the stored rows, by default the table's own, with the incoming ones merged in."""
+    incoming = _placed(_conform(incoming, schema), spec)
+    current = None if stored is not None else current_version(spark, table_dir)
+    if current:
+        return upsert_version(spark, current, incoming, spec.key, order, spec.partition_column)
+    if stored is not None:
+        incoming = merge_latest(_placed(_conform(stored, schema), spec), incoming, spec.key, order, incoming.columns)
+    return publish(incoming, table_dir, spec.partition_column)
+
+
 def _quarantine(spark, spec, checked, store, run_date) -> None:
     """Append one row per rejected record and failed rule, never storing one twice."""
     rows = (
@@ -327,7 +341,7 @@ def silver_orders_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
     bronze, marks, stored = _inputs(spark, tables_dir, ORDERS)
     build_silver(spark, ORDERS, bronze, store, marks=marks, stored=stored)
     all_marks = marks.select("mark_key", "mark_ts", "written_at").unionByName(store.read_marks(spark))
-    build_silver(spark, ORDERS, bronze, store, marks=all_marks, stored=store.read_state(spark, ORDERS))
+    build_silver(spark, ORDERS, bronze, store, marks=all_marks)
     return store.read_state(spark, ORDERS)
 
 
@@ -390,12 +404,9 @@ def late_rows_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
-ORDER_BUSINESS = ORDERS.typed_names
-
-
 def upsert_raw_orders(
     spark: SparkSession, raw_orders: DataFrame, marks: DataFrame, stored: DataFrame, store: SilverStore
-) -> str:
+) -> Version:
     """Merge raw order versions since the mark into stored orders; publish, then advance the mark."""
     run_ts = run_clock()
     m = mark_micros(marks, ORDERS.mark_key)
@@ -403,27 +414,26 @@ def upsert_raw_orders(
         quality.check(latest.latest_raw(since_mark(type_raw(raw_orders, ORDERS), ORDERS.version, m), ORDERS), ORDERS)
     ).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        merged = merge_latest(_conform(stored, ORDERS.typed_schema()), incoming, ORDERS.key, (ORDERS.version,), ORDER_BUSINESS)
-        path = publish(merged, store.current(ORDERS), ORDERS.date_column, run_ts)
+        published = _upsert(spark, ORDERS, store.current(ORDERS), stored, incoming, (ORDERS.version,), ORDERS.typed_schema())
         new_mark = incoming.agg(F.max(F.unix_micros(ORDERS.version)).alias("m")).first()["m"]
     finally:
         incoming.unpersist()
     if new_mark is not None and (m is None or new_mark > m):
         append_mark(spark, store.marks, ORDERS.mark_key, new_mark, run_ts)
-    return path
+    return published
 
 
 def orders_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw order versions since the orders mark merged into the current orders."""
     use_utc(spark)
     store = SilverStore(new_run_folder(spark, "orders-upsert"))
-    path = upsert_raw_orders(
+    published = upsert_raw_orders(
         spark,
         read_table(spark, tables_dir, ORDERS.raw_table),
         read_table(spark, tables_dir, "load_marks"),
         read_table(spark, tables_dir, ORDERS.state_table),
         store,
     )
-    return spark.read.parquet(path).select(*ORDER_BUSINESS)
+    return published.read(spark)
 
 

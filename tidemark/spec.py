@@ -29,7 +29,8 @@ class EntitySpec:
 
     ``columns`` lists the business fields in stored order with their kind.
     ``date_column`` is derived as the UTC date of ``date_source`` and is the
-    partition column of the current-state table.
+    partition column of the current-state table. Tables without one are
+    partitioned by a hash of the key.
     """
 
     name: str
@@ -56,6 +57,10 @@ class EntitySpec:
         """Business fields plus the derived partition date, in output order."""
         return self.field_names + ([self.date_column] if self.date_column else [])
 
+    @property
+    def partition_column(self) -> str:
+        return self.date_column or "key_bucket"
+
     @property
     def mark_key(self) -> str:
         return f"silver.{self.name}"

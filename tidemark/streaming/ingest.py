@@ -1,9 +1,9 @@
 """Continuous landing: raw rows streamed into the bronze log as files arrive.
 
-Each micro-batch lands as one ingest run (its own batch id and time). The list
-of completed batches names the micro-batch each one holds, and only a listed
-one is skipped when it is replayed. A micro-batch that stopped half way lands
-again in full under a new batch id, and readers never see the first attempt.
+Each micro-batch lands as one ingest run (its own batch id and time). The version
+of the log that it publishes notes the micro-batch, so one that landed is skipped
+when it is replayed. A micro-batch that stopped half way lands again in full under a
+new batch id, and readers never see the first attempt.
 """
 
 from __future__ import annotations
@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.commerce import ENTITIES
-from tidemark.plans.bronze import append_bronze, read_batches, read_committed, run_clock
+from tidemark.plans.bronze import append_bronze, read_committed, run_clock
 from tidemark.session import new_run_folder, use_utc
 from tidemark.sources.tables import table_path
+from tidemark.sources.versions import current_version
 from tidemark.streaming.common import read_stream, run_to_end
 
 
@@ -42,8 +43,8 @@ def land_stream(
     stream = reduce(DataFrame.unionByName, [tagged(n, p) for n, p in raw_paths.items()])
 
     def land(batch: DataFrame, epoch: int) -> None:
-        stream_batch = f"{stream_name}-{epoch:012d}"
-        if not read_batches(spark, bronze_path).where(F.col("stream_batch") == stream_batch).isEmpty():
+        landed = current_version(spark, bronze_path)
+        if landed and landed.notes.get(stream_name, -1) >= epoch:
             return
         batch_id = str(uuid.uuid4())
         ts = run_clock()
@@ -56,7 +57,7 @@ def land_stream(
             F.to_date(F.lit(ts).cast("timestamp")).alias("ingestion_date"),
             F.lit(batch_id).alias("batch_id"),
         )
-        append_bronze(rows, bronze_path, batch_id, ts, stream_batch)
+        append_bronze(rows, bronze_path, batch_id, {stream_name: epoch})
 
     run_to_end(stream.writeStream.foreachBatch(land), f"{store_root}/_streams/{stream_name}")
 

@@ -2,8 +2,8 @@
 
 Each micro-batch is typed and validated row by row; invalid rows go to the
 quarantine with their failed rules, valid rows are reduced to the latest
-version per key and merged into the current table, which is then published
-as a new version. The merge keeps, per key, the row that is latest by
+version per key and merged into the current table, of which only the partitions
+that change are published anew. The merge keeps, per key, the row that is latest by
 version, then landing path, then typed values, so the final table does not
 depend on arrival order. Replaying a micro-batch changes nothing: the merge
 is idempotent and quarantine rows already stored are not stored again.
@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 from tidemark.operators import latest, quality
-from tidemark.operators.merge import merge_latest, session_key_limit
+from tidemark.operators.merge import upsert_version
 from tidemark.operators.typed import type_raw
 from tidemark.sources.tables import read_optional, table_path
-from tidemark.sources.versions import publish, read_current
+from tidemark.sources.versions import current_version, publish, read_current
 from tidemark.spec import EntitySpec
 from tidemark.streaming.common import read_stream, run_to_end
 
@@ -49,16 +49,11 @@ def upsert_batch(spark: SparkSession, batch: DataFrame, spec: EntitySpec, root:
 
         incoming = latest.latest_raw(quality.accepted(checked), spec).persist(StorageLevel.MEMORY_AND_DISK)
         order = [spec.version, "source_file", *spec.typed_names]
-        merged = merge_latest(
-            read_current_rows(spark, root, spec),
-            incoming,
-            spec.key,
-            order,
-            columns,
-            incoming_keys=incoming.count(),
-            broadcast_key_limit=session_key_limit(spark),
-        )
-        publish(merged, current_path(root, spec), spec.date_column)
+        current = current_version(spark, current_path(root, spec))
+        if current:
+            upsert_version(spark, current, incoming.select(*columns), spec.key, order, spec.partition_column)
+        else:
+            publish(incoming.select(*columns), current_path(root, spec), spec.partition_column)
         incoming.unpersist()
     finally:
         checked.unpersist()
