@@ -75,6 +75,10 @@ class SilverStore:
     def read_state(self, spark: SparkSession, spec: EntitySpec) -> DataFrame:
         return read_current(spark, self.current(spec), spec.state_schema())
 
+    def adopt(self, spark: SparkSession, spec: EntitySpec, rows: DataFrame) -> Version:
+        """Publish rows from elsewhere as the entity's current table."""
+        return publish(_placed(_conform(rows, spec.state_schema()), spec), self.current(spec), spec.partition_column)
+
     def read_marks(self, spark: SparkSession) -> DataFrame:
         return read_optional(spark, self.root, "load_marks", MARKS_SCHEMA)
 
