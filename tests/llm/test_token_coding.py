@@ -47,18 +47,19 @@ def test_damage_is_found():
 
 
 ODD_TEXTS = [None, "", " ", "  a   b \n c ", "Σας ΟΔΟΣ  ends ", "it's  don't 's", "x́ é 1 234 5!!  ?", "<|endoftext|>", "word " * 20_000]
+# Special tokens written out in a text, at its start, in the middle and at its end.
+SPECIAL_TEXTS = ["<|endoftext|> a", "hello <|endoftext|> world", "b  <|endoftext|>", "x<|startoftext|>  y", "<|ENDOFTEXT|>"]
 
 
 def test_archive_holds_every_document_in_order(spark, monkeypatch):
     monkeypatch.setattr(token_coding, "BLOCK_TOKENS", 3000)
     rows = [(i * 7 % 101, f"text number {i} of many, " * (i % 9)) for i in range(101)]
-    rows += [(1000 + i, t) for i, t in enumerate(ODD_TEXTS)] + [(5, "again"), (None, "no id")]
+    rows += [(1000 + i, t) for i, t in enumerate(ODD_TEXTS + SPECIAL_TEXTS)] + [(5, "again"), (None, "no id")]
     docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, ids string")
     folder = new_run_folder(spark, "archive-test")
     path = tokenizer_file("byte_bpe_50k.json")
     write_archive(docs, folder, path, end_id=2)
     plain = Tokenizer.from_file(path)
-    plain.encode_special_tokens = True
     expected, start = [], 0
     for doc_id, text in sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0, r[1] or "")):
         ids = [*plain.encode(text or "", add_special_tokens=False).ids, 2]
@@ -79,8 +80,8 @@ def test_empty_table(spark):
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_word_wise_encoding_equals_the_library(name):
     texts = [t or "" for t in ODD_TEXTS] + [" lead", "\n\n x\t y", "a\x1c b c d", "﷐ odd"]
-    ids, lengths = encoder(tokenizer_file(name)).encode(texts)
     plain = Tokenizer.from_file(tokenizer_file(name))
-    plain.encode_special_tokens = True
-    ends = np.cumsum(lengths)
-    assert [ids[e - n : e].tolist() for e, n in zip(ends, lengths, strict=True)] == [plain.encode(t, add_special_tokens=False).ids for t in texts]
+    for some in ([t for t in texts if "<|" not in t and "\ufdd0" not in t], texts, SPECIAL_TEXTS):
+        ids, lengths = encoder(tokenizer_file(name)).encode(some)
+        ends = np.cumsum(lengths)
+        assert [ids[e - n : e].tolist() for e, n in zip(ends, lengths, strict=True)] == [plain.encode(t, add_special_tokens=False).ids for t in some]

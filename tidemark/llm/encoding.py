@@ -4,7 +4,8 @@ Byte-pair encoding never merges across the words that a tokenizer's own
 splitting rule separates, so encoding each distinct word once and looking the
 rest up gives the ids of the whole text. Words are cut only at single spaces
 where both tokenizer families split regardless of context; everything between
-two cuts goes to the library unchanged.
+two cuts goes to the library unchanged. So do whole texts that hold one of the
+tokenizer's special tokens, which it finds before it splits.
 """
 
 from __future__ import annotations
@@ -43,8 +44,9 @@ class WordEncoder:
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self.cut = _cut_rule(json.loads(self.tokenizer.to_str()))
+        spec = json.loads(self.tokenizer.to_str())
+        self.cut = _cut_rule(spec)
+        self.uncut = [_FIRST, *(token["content"] for token in spec["added_tokens"])]
         self._forget()
 
     def _forget(self) -> None:
@@ -56,7 +58,7 @@ class WordEncoder:
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row (int32) and the number of ids of each."""
-        if self.cut is None or any(_FIRST in t for t in texts):
+        if self.cut is None or any(mark in t for mark in self.uncut for t in texts):
             found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
             flat = np.fromiter((i for ids in found for i in ids), np.int32)
             return flat, np.array([len(ids) for ids in found], np.int64)
@@ -102,6 +104,8 @@ class WordEncoder:
 def _cut_rule(spec: dict):
     """Where a text may be cut without changing its ids; None where no rule is known to be safe."""
     before = spec.get("pre_tokenizer") or {}
+    if any(token["normalized"] for token in spec["added_tokens"]):
+        return None
     if before.get("type") == "ByteLevel" and before.get("use_regex") and not before.get("add_prefix_space") and not spec.get("normalizer"):
         # A space joins the word after it; of several, only the last one does.
         return re.compile(r" (?=\S)").split
