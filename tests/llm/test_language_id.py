@@ -53,3 +53,9 @@ def test_held_out_documents_are_recognised(spark, sf001):
     rows = found.join(docs, "doc_id").where("held_out AND lang_pred != 'und'").collect()
     assert len(rows) > 200
     assert np.mean([r["lang"] == r["lang_pred"] for r in rows]) > 0.95
+
+
+def test_a_language_of_many_copies_is_learned(spark):
+    copies = sentences(GERMAN, 3, 1) * 7000
+    model = fit(spark.createDataFrame([*((t, "de") for t in copies), *((t, "en") for t in sentences(ENGLISH, 500, 1))], "text string, lang string"))
+    assert set(model.languages) == {"de", "en"}

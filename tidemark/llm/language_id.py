@@ -114,13 +114,14 @@ def _clusters(vectors: np.ndarray, k: int) -> np.ndarray:
 def fit(labelled: DataFrame) -> LanguageModel:
     """Learn from ``text, lang`` rows; rows without a language or text are left out."""
     rows = labelled.select(F.col("text").cast("string"), F.col("lang").cast("string")).where("lang IS NOT NULL AND text IS NOT NULL")
-    sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    # Different texts count, so that copies neither crowd out others nor leave a language without any.
+    sizes = {r["lang"]: max(1, r["texts"]) for r in rows.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text")).alias("texts")).collect()}
     if not sizes:
         return LanguageModel([], np.zeros((0, DIMENSIONS), np.float32), np.zeros(0), np.ones(DIMENSIONS, np.float32))
     # A tenth more than asked for, so that a hash that falls unevenly still gives enough.
     share = F.create_map(*[F.lit(x) for lang, n in sorted(sizes.items()) for x in (lang, min(1.0, 1.1 * SAMPLE_PER_LANGUAGE / n))])
     place = F.pmod(F.xxhash64("text"), F.lit(1_000_000))
-    picked = rows.where(place < share[F.col("lang")] * 1_000_000)
+    picked = rows.where(place < share[F.col("lang")] * 1_000_000).dropDuplicates()
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -223,7 +223,10 @@ def nearest(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
     places = distinct.mapInArrow(walk, "leaf long, query long, vector array<double>")
     leaves = filed.mapInArrow(file, "leaf long, vec_id long, vector array<double>")
     ranked = places.groupBy("leaf").cogroup(leaves.groupBy("leaf")).applyInPandas(rank, "query long, found array<struct<away: double, vec_id: long>>")
-    merged = ranked.groupBy("query").agg(F.slice(F.array_sort(F.array_distinct(F.flatten(F.collect_list("found")))), 1, k + 1).alias("found"))
+    merged = ranked.groupBy("query").agg(F.array_sort(F.flatten(F.collect_list("found"))).alias("found"))
+    # A vector found in several trees has the same score in all, so its repeats stand side by side.
+    first = F.filter("found", lambda x, i: (i == 0) | (F.get("found", i - 1)["vec_id"] != x["vec_id"]))
+    merged = merged.select("query", F.slice(first, 1, k + 1).alias("found"))
     own = queries.select(F.col("vec_id").alias("query_id"), "query").join(merged, "query")
     others = F.slice(F.filter("found", lambda x: x["vec_id"] != F.col("query_id")), 1, k)
     return own.select("query_id", F.posexplode(others).alias("place", "near")).select("query_id", (F.col("place") + 1).cast("int").alias("rank"), "near.vec_id", (-F.col("near.away")).alias("score"))
