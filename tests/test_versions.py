@@ -59,7 +59,7 @@ def test_a_stop_before_listing_leaves_the_old_version(spark, table, monkeypatch)
             upsert(spark, table, [("a", day(2), 9, 9)])
     assert rows(read_current(spark, table)) == before
     # What a stopped run began to list is no version.
-    open(versions._listing_path(table, 2) + ".0", "w").close()
+    open(versions.listing_path(table, 2) + ".0", "w").close()
     assert rows(read_current(spark, table)) == before
     publish(spark.createDataFrame([("z", day(1), 1, 1)], SCHEMA), table, "day", based_on=current_version(spark, table))
     assert read_current(spark, table).count() == 5

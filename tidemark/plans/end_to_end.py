@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,12 +10,13 @@ from pyspark.sql import functions as F
 
 from tidemark.commerce import ENTITIES
 from tidemark.operators import quality
-from tidemark.plans.bronze import ingest, raw_tables_of, read_committed, run_clock
+from tidemark.plans.bronze import BRONZE_COLUMNS, ingest, raw_tables_of, read_committed, run_clock
 from tidemark.plans.concurrent import run_side_by_side
-from tidemark.plans.gold import build_gold
+from tidemark.plans.gold import build_gold, row_counts
 from tidemark.plans.silver import SilverStore, build_silver
 from tidemark.session import new_run_folder, use_utc
 from tidemark.sources.tables import read_table, table_path
+from tidemark.sources.versions import current_version, publish
 
 
 class QualityGateFailed(RuntimeError):
@@ -65,6 +67,14 @@ def quality_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gate_report(state_tables_of(spark, tables_dir))
 
 
+def _gated_gold(spark: SparkSession, store: SilverStore) -> DataFrame:
+    """Check every current table of a store, then rebuild its gold tables; one row count per table."""
+    current = {spec.name: store.read_state(spark, spec) for spec in ENTITIES.values()}
+    enforce_gate(gate_report({ENTITIES[n].state_table: (df, ENTITIES[n].key) for n, df in current.items()}))
+    tables = (current[name] for name in ("orders", "customers", "products", "transactions", "events"))
+    return build_gold(spark, *tables, f"{store.root}/gold")
+
+
 def raw_to_gold(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
     """Raw batches to bronze, silver, a passed gate and the five gold tables.
 
@@ -81,14 +91,40 @@ def raw_to_gold(spark: SparkSession, tables_dir: str, store_root: str | None = N
     run_side_by_side(
         {spec.name: (lambda spec=spec: build_silver(spark, spec, bronze, store, run_ts=run_ts)) for spec in ENTITIES.values()}
     )
-    current = {spec.name: store.read_state(spark, spec) for spec in ENTITIES.values()}
-    enforce_gate(gate_report({ENTITIES[n].state_table: (df, ENTITIES[n].key) for n, df in current.items()}))
-    return build_gold(
-        spark,
-        current["orders"],
-        current["customers"],
-        current["products"],
-        current["transactions"],
-        current["events"],
-        f"{root}/gold",
-    )
+    return _gated_gold(spark, store)
+
+
+def daily_run(spark: SparkSession, raw_tables: Mapping[str, DataFrame], store: SilverStore) -> DataFrame:
+    """Bring a store up to date with the raw batches: bronze, current tables, gate, gold.
+
+    Only rows of landing files that the store's log does not hold are landed. Each entity
+    then runs from its mark. A defect in any current table fails the run before a gold table
+    is written. Started again after a stop at any point, the run lands and quarantines
+    nothing twice. Returns the rows of every table of the store.
+    """
+    use_utc(spark)
+    run_ts, path = run_clock(), table_path(store.root, "bronze_log")
+    ingest(spark, dict(raw_tables), path, known_bronze=read_committed(spark, path), ingestion_ts=run_ts)
+    bronze = read_committed(spark, path)
+    run_side_by_side({spec.name: (lambda spec=spec: build_silver(spark, spec, bronze, store, run_ts=run_ts)) for spec in ENTITIES.values()})
+    gold = _gated_gold(spark, store)
+    return row_counts({"bronze_log": bronze} | {spec.state_table: store.read_state(spark, spec) for spec in ENTITIES.values()}).unionByName(gold)
+
+
+def store_daily_run(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+    """One daily run on a store that holds the given log, marks and current tables.
+
+    A new store takes these over first; one that has current tables is run on as it is.
+    """
+    use_utc(spark)
+    store = SilverStore(store_root or new_run_folder(spark, "store"))
+    adopted = {spec.name: (lambda spec=spec: store.adopt(spark, spec, read_table(spark, tables_dir, spec.state_table))) for spec in ENTITIES.values() if not current_version(spark, store.current(spec))}
+    path = table_path(store.root, "bronze_log")
+    if not current_version(spark, path):
+        log = read_table(spark, tables_dir, "bronze_log").select(*BRONZE_COLUMNS)
+        adopted["log"] = lambda: publish(log, path, "ingestion_date")
+    if store.read_marks(spark).isEmpty():
+        adopted["marks"] = lambda: read_table(spark, tables_dir, "load_marks").write.mode("append").parquet(store.marks)
+    if adopted:
+        run_side_by_side(adopted)
+    return daily_run(spark, raw_tables_of(spark, tables_dir), store)

@@ -23,7 +23,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.commerce import ENTITIES, ORDERS
+from tidemark.commerce import CUSTOMERS, ENTITIES, ORDERS
 from tidemark.operators import latest, quality
 from tidemark.operators.marks import (
     MARKS_SCHEMA,
@@ -334,19 +334,35 @@ def silver_orders_first_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def silver_orders_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A completed orders run started again on the same inputs.
+    """A completed orders run started again on the same inputs."""
+    return _restarted(spark, tables_dir, ORDERS)
 
-    The restart reads the mark, quarantine and current table the first run
-    left behind, so it processes from the advanced mark, stores no quarantine
-    row twice and leaves the same current table.
+
+def silver_customers_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A completed customers run started again on the same inputs."""
+    return _restarted(spark, tables_dir, CUSTOMERS)
+
+
+def run_with_marks(spark: SparkSession, spec: EntitySpec, bronze: DataFrame, store: SilverStore, marks: DataFrame) -> SilverRun:
+    """Run on a store's own table, from the later of the given marks and the store's."""
+    known = marks.select("mark_key", "mark_ts", "written_at").unionByName(store.read_marks(spark))
+    return build_silver(spark, spec, bronze, store, marks=known)
+
+
+def _restarted(spark: SparkSession, tables_dir: str, spec: EntitySpec) -> DataFrame:
+    """The current table after two runs on the same inputs.
+
+    The second reads the mark, quarantine and current table the first left behind, so
+    it processes from the advanced mark, stores no quarantine row twice and leaves the
+    same current table.
     """
     use_utc(spark)
-    store = SilverStore(new_run_folder(spark, "silver-orders"))
-    bronze, marks, stored = _inputs(spark, tables_dir, ORDERS)
-    build_silver(spark, ORDERS, bronze, store, marks=marks, stored=stored)
-    all_marks = marks.select("mark_key", "mark_ts", "written_at").unionByName(store.read_marks(spark))
-    build_silver(spark, ORDERS, bronze, store, marks=all_marks)
-    return store.read_state(spark, ORDERS)
+    store = SilverStore(new_run_folder(spark, f"silver-{spec.name}"))
+    bronze, marks, stored = _inputs(spark, tables_dir, spec)
+    store.adopt(spark, spec, stored)
+    for _ in range(2):
+        run_with_marks(spark, spec, bronze, store, marks)
+    return store.read_state(spark, spec)
 
 
 BACKFILL_FROM = dt.datetime(2025, 7, 1, tzinfo=dt.timezone.utc)

@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 LISTING = "_versions"
+#: Folders and listings that this process wrote, and whether the run that did so has ended.
+written_here: dict[str, bool] = {}
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -70,14 +72,14 @@ def versions(spark: SparkSession, table_dir: str) -> list[int]:
     return sorted(int(n.removesuffix(".json")) for n in names if n.endswith(".json"))
 
 
-def _listing_path(table_dir: str, number: int) -> str:
+def listing_path(table_dir: str, number: int) -> str:
     return f"{table_dir}/{LISTING}/{number:012d}.json"
 
 
 def read_version(spark: SparkSession, table_dir: str, number: int) -> Version:
     """A published version by its number."""
     table_dir = table_dir.rstrip("/")
-    fs, path = hadoop_fs(spark, _listing_path(table_dir, number))
+    fs, path = hadoop_fs(spark, listing_path(table_dir, number))
     stream = fs.open(path)
     try:
         text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
@@ -96,14 +98,17 @@ def current_version(spark: SparkSession, table_dir: str) -> Version | None:
 def _list(spark: SparkSession, version: Version) -> bool:
     """Make a version visible, all at once; False when its number is taken."""
     text = json.dumps({"schema": version.schema.jsonValue(), "folders": version.folders, "notes": dict(version.notes)})
-    fs, path = hadoop_fs(spark, _listing_path(version.table_dir, version.number))
+    fs, path = hadoop_fs(spark, listing_path(version.table_dir, version.number))
     draft = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}")
     stream = fs.create(draft, False)
     try:
         stream.write(bytearray(text.encode()))
     finally:
         stream.close()
-    return not fs.exists(path) and fs.rename(draft, path)
+    listed = not fs.exists(path) and fs.rename(draft, path)
+    if listed:
+        written_here[listing_path(version.table_dir, version.number)] = True
+    return listed
 
 
 def publish(
@@ -130,6 +135,14 @@ def publish(
     folder = f"table_version=v{uuid.uuid4().hex[:12]}"
     arranged = df.hint("rebalance", *([partition_by] if partition_by else [])) if rebalance else df
     writer = arranged.write.mode("errorifexists")
+    written_here[f"{table_dir}/{folder}"] = False
+    try:
+        return _write_and_list(spark, writer, df.schema, table_dir, folder, number, partition_by, based_on, replaces, notes)
+    finally:
+        written_here[f"{table_dir}/{folder}"] = True
+
+
+def _write_and_list(spark, writer, schema, table_dir, folder, number, partition_by, based_on, replaces, notes) -> Version:
     (writer.partitionBy(partition_by) if partition_by else writer).parquet(f"{table_dir}/{folder}")
     written = [folder]
     if partition_by:
@@ -141,7 +154,7 @@ def publish(
             replaced = set(based_on.holding(partition_by, replaces)) if replaces else set()
             kept = [f for f in based_on.folders if f not in replaced]
         said = {**(based_on.notes if based_on else {}), **(notes or {})}
-        version = Version(table_dir, number, df.schema, tuple(kept + written), said)
+        version = Version(table_dir, number, schema, tuple(kept + written), said)
         if _list(spark, version):
             return version
         if not based_on or replaces:
