@@ -5,7 +5,8 @@ a single shingle. Two documents are linked if the Jaccard similarity of their
 sets is at least ``MATCH_PERCENT``, and linked documents form components.
 
 All sets follow one global order, rare shingles first. A document is filed under
-the shingles at the front of its set, one of which any partner must share. The
+the shingles at the front of its set, one of which any partner must share. Those that
+no other front holds are left out before anything is shuffled. The
 sets of a document's candidates are stored in a prefix tree and compared with it
 in one walk: sets with a common beginning share its overlap count, and a subtree
 is left as soon as the shingles that remain cannot reach the similarity asked
@@ -32,6 +33,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import components
+from tidemark.llm.repeated_items import only_repeated
 from tidemark.llm.shingles import prefix_length, set_fingerprint, shingles, slices, text_bytes, word_counts, words
 from tidemark.llm.worktables import written
 from tidemark.sources.tables import read_table
@@ -143,8 +145,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     common = word_counts(docs)
     fronts = written(_set_table(docs, common, whole=False), "shingle-fronts")
-    firsts = fronts.where("size > 0 AND doc_id IS NOT NULL").groupBy("print").agg(F.min(F.struct("doc_id", "size", "items")).alias("f")).select("print", "f.*")
-    filed = firsts.select(F.col("doc_id").alias("doc"), "size", F.posexplode("items").alias("at", "shingle"))
+    named = fronts.where("size > 0 AND doc_id IS NOT NULL")
+    firsts = named.groupBy("print").agg(F.min("doc_id").alias("doc_id"))
+    shared = written(only_repeated(named.select("doc_id", "size", "print", "items")), "repeated-shingles")
+    shared = shared.groupBy("print").agg(F.min(F.struct("doc_id", "size", "places", "items")).alias("f")).select("f.*")
+    filed = shared.select(F.col("doc_id").alias("doc"), "size", F.explode(F.arrays_zip("places", "items")).alias("e")).select("doc", "size", F.col("e.places").alias("at"), F.col("e.items").alias("shingle"))
     entry = F.struct("doc", "size", "at")
     several = filed.groupBy("shingle").agg(F.min(entry).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     met = written(filed.join(several, "shingle"), "shared-shingles")
