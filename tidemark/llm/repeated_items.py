@@ -23,8 +23,8 @@ def _cells(items: np.ndarray, bits: int) -> np.ndarray:
     return items.view(np.uint64) & np.uint64((1 << bits) - 1)
 
 
-def repeated_cells(sets: DataFrame) -> np.ndarray:
-    """For each cell whether the ``items`` (array<long>) of all sets hit it more than once, as packed bits."""
+def hit_cells(sets: DataFrame, least: int) -> np.ndarray:
+    """For each cell whether the ``items`` (array<long>) of all sets hit it at least so often, as packed bits."""
     cell_bits = CELL_BITS
 
     def hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -38,7 +38,7 @@ def repeated_cells(sets: DataFrame) -> np.ndarray:
         counts = np.zeros(1 << _PART_BITS, np.int64)
         for places in hit.column("places"):
             counts += np.bincount(np.frombuffer(places.as_buffer(), np.uint16), minlength=1 << _PART_BITS)
-        return pa.table({"part": pa.array([key[0].as_py()], pa.int32()), "bits": pa.array([np.packbits(counts > 1).tobytes()], pa.binary())})
+        return pa.table({"part": pa.array([key[0].as_py()], pa.int32()), "bits": pa.array([np.packbits(counts >= least).tobytes()], pa.binary())})
 
     parts = sets.select("items").mapInArrow(hits, "part int, places binary").groupBy("part").applyInArrow(add_up, "part int, bits binary").toArrow()
     cells = np.zeros((1 << (cell_bits - _PART_BITS), (1 << _PART_BITS) // 8), np.uint8)
@@ -47,21 +47,25 @@ def repeated_cells(sets: DataFrame) -> np.ndarray:
     return cells.ravel()
 
 
+def is_hit(cells: np.ndarray, items: np.ndarray) -> np.ndarray:
+    """Which items lie in a marked cell."""
+    own = _cells(items, len(cells).bit_length() + 2)
+    return (cells[own >> np.uint64(3)] >> (np.uint8(7) - (own & np.uint64(7)).astype(np.uint8)) & 1).astype(bool)
+
+
 def only_repeated(sets: DataFrame) -> DataFrame:
     """The sets with only those ``items`` that may be in another one, and their places as ``places``.
 
     Other columns stay; the items come last.
     """
-    shared = sets.sparkSession.sparkContext.broadcast(repeated_cells(sets))
-    cell_bits = CELL_BITS
+    shared = sets.sparkSession.sparkContext.broadcast(hit_cells(sets, 2))
     others = [c for c in sets.columns if c != "items"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lists = batch.column(len(others))
             items = lists.flatten().to_numpy()
-            cells = _cells(items, cell_bits)
-            kept = (shared.value[cells >> np.uint64(3)] >> (np.uint8(7) - (cells & np.uint64(7)).astype(np.uint8)) & 1).astype(bool)
+            kept = is_hit(shared.value, items)
             sizes = lists.value_lengths().fill_null(0).to_numpy()
             place = np.arange(len(items)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
             ends = np.append(0, np.cumsum(kept))[np.append(0, np.cumsum(sizes))].astype(np.int32)

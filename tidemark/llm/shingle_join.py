@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import components
-from tidemark.llm.repeated_items import only_repeated
+from tidemark.llm.repeated_items import hit_cells, is_hit, only_repeated
 from tidemark.llm.shingles import prefix_length, set_fingerprint, shingles, slices, text_bytes, word_counts, words
 from tidemark.llm.worktables import written
 from tidemark.sources.tables import read_table
@@ -95,16 +95,20 @@ class PrefixTree:
         return found
 
 
-def _set_table(docs: DataFrame, common: np.ndarray, whole: bool) -> DataFrame:
-    """``doc_id, size, print, items``: whole sets, or only their fronts."""
-    shared = docs.sparkSession.sparkContext.broadcast(common)
+def _set_table(docs: DataFrame, common: np.ndarray, wanted: np.ndarray | None = None) -> DataFrame:
+    """``doc_id, size, print, items``: the fronts of all sets, or whole sets of the documents in marked cells."""
+    shared = docs.sparkSession.sparkContext.broadcast((common, wanted))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        common, wanted = shared.value
         for batch in batches:
+            if wanted is not None:
+                ids = batch.column(0)
+                batch = batch.filter(pa.array(is_hit(wanted, ids.fill_null(0).to_numpy()) & ids.is_valid().to_numpy(zero_copy_only=False)))
             for at, n in slices(batch, batch.column(1)):
                 some = batch.slice(at, n)
-                values, sizes = shingles(*words(*text_bytes(some.column(1))), shared.value)
-                kept = sizes if whole else np.minimum(prefix_length(sizes, MATCH_PERCENT), sizes)
+                values, sizes = shingles(*words(*text_bytes(some.column(1))), common)
+                kept = sizes if wanted is not None else np.minimum(prefix_length(sizes, MATCH_PERCENT), sizes)
                 ends = np.cumsum(sizes)
                 take = np.repeat(ends - sizes - (np.cumsum(kept) - kept), kept) + np.arange(kept.sum())
                 items = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(kept)).astype(np.int32)), pa.array(values[take].view(np.int64)))
@@ -144,16 +148,17 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     common = word_counts(docs)
-    fronts = written(_set_table(docs, common, whole=False), "shingle-fronts")
+    fronts = written(_set_table(docs, common), "shingle-fronts")
     named = fronts.where("size > 0 AND doc_id IS NOT NULL")
     firsts = named.groupBy("print").agg(F.min("doc_id").alias("doc_id"))
-    shared = written(only_repeated(named.select("doc_id", "size", "print", "items")), "repeated-shingles")
-    shared = shared.groupBy("print").agg(F.min(F.struct("doc_id", "size", "places", "items")).alias("f")).select("f.*")
+    shared = only_repeated(named.select("doc_id", "size", "print", "items")).groupBy("print").agg(F.min(F.struct("doc_id", "size", "places", "items")).alias("f")).select("f.*")
     filed = shared.select(F.col("doc_id").alias("doc"), "size", F.explode(F.arrays_zip("places", "items")).alias("e")).select("doc", "size", F.col("e.places").alias("at"), F.col("e.items").alias("shingle"))
     entry = F.struct("doc", "size", "at")
     several = filed.groupBy("shingle").agg(F.min(entry).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     met = written(filed.join(several, "shingle"), "shared-shingles")
-    sets = written(_set_table(docs.join(met.select(F.col("doc").alias("doc_id")).distinct(), "doc_id"), common, whole=True), "shingle-sets").dropDuplicates(["doc_id"])
+    # Marked in a table of fixed size, which spares a join that would shuffle all texts.
+    wanted = hit_cells(met.select("doc").distinct().select(F.array("doc").alias("items")), 1)
+    sets = written(_set_table(docs, common, wanted), "shingle-sets").dropDuplicates(["doc_id"])
 
     enough = lambda a, b, most: (100 + MATCH_PERCENT) * most >= MATCH_PERCENT * (a + b)
     possible = lambda a, a_at, b, b_at: enough(a, b, F.least(a - a_at, b - b_at))
