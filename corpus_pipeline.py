@@ -5,6 +5,10 @@ with its decisions applied, in the columns of ``documents``; the last one return
 where every piece of text lies in the training sequences. Between stages the
 rows are written to the session's shared folder, so a lost executor costs one
 stage at most.
+
+Null and empty texts have no language and go in the first stage. Of rows equal in id
+and text one stays. Rows without an id go through all stages, but are not told apart
+as near duplicates. An empty table gives no sequences.
 """
 
 from __future__ import annotations
@@ -29,8 +33,17 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return line_dedup.remove_repeated_lines(docs).select(*docs.columns)
 
 
+def _one_of_equal_rows(docs: DataFrame) -> DataFrame:
+    """One row for each id and text; only rows that repeat are shuffled with their text."""
+    keyed = docs.select(F.struct("*").alias("row"), F.struct("doc_id", F.xxhash64("text").alias("text")).alias("key"))
+    repeated = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
+    first = keyed.join(repeated, "key", "left_semi").groupBy("key").agg(F.first("row").alias("row"))
+    return keyed.join(repeated, "key", "left_anti").select("row.*").union(first.select("row.*"))
+
+
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate component."""
+    """Keep the document with the smallest id of each near-duplicate component, and one of equal rows."""
+    docs = written(_one_of_equal_rows(docs), "different-rows")
     copies = shingle_join.near_duplicates(docs).where("doc_id != component_id").select("doc_id").distinct()
     return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
 
