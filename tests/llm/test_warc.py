@@ -1,7 +1,10 @@
 import base64
+import glob
+import gzip
 import hashlib
+import os
 
-from tidemark.llm.warc import assemble, page_captures, read_records, write_archives
+from tidemark.llm.warc import assemble, described, page_captures, read_records, write_archives
 from tidemark.session import new_run_folder
 
 # Made-up pages; some imitate record borders on purpose.
@@ -46,5 +49,19 @@ def test_captures_nest_their_three_records(spark):
     assert sorted(bytes(r["response"]["payload"]) for r in rows) == sorted((p[2] or "").encode() for p in PAGES)
 
 
+def test_damaged_payloads_show_in_every_capture(spark):
+    folder = new_run_folder(spark, "warc-test")
+    pages = [(1, "http://a", "stored once"), (2, "http://b", "stored once"), (3, "http://c", "sound")]
+    write_archives(spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1), folder)
+    damaged = new_run_folder(spark, "warc-test")
+    os.makedirs(damaged)
+    for i, name in enumerate(glob.glob(f"{folder}/part-*")):
+        with gzip.open(name) as source, gzip.open(f"{damaged}/part-{i}.gz", "wb") as target:  # corrupted for the test
+            target.write(source.read().replace(b"stored once", b"stored 0nce"))
+    found = {r["page_id"]: r["payload_digest"] for r in described(assemble(read_records(spark, damaged))).collect()}
+    digest = lambda data: base64.b32encode(hashlib.sha1(data).digest()).decode()
+    assert found == {1: digest(b"stored 0nce"), 2: digest(b"stored 0nce"), 3: digest(b"sound")}
+
+
 def test_no_pages(spark, tmp_path):
     assert capture_rows(spark, tmp_path, []) == []

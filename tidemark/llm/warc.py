@@ -17,6 +17,7 @@ import base64
 import gzip
 import hashlib
 from collections.abc import Iterator
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -26,8 +27,10 @@ from tidemark.llm.worktables import written
 from tidemark.session import new_run_folder
 from tidemark.sources.tables import read_table
 
-#: Records per archive file, so that one file fits a task's memory.
+#: Records per archive file.
 RECORDS_PER_FILE = 3000
+#: Payloads that a task unpacks at a time.
+BATCH_BYTES = 16 << 20
 DATE = "2025-01-01T00:00:00Z"
 
 _END = "\r\n\r\n"
@@ -81,36 +84,48 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0) -> None:
     records.write.option("lineSep", _END).option("maxRecordsPerFile", RECORDS_PER_FILE).option("compression", "gzip").text(folder)
 
 
-def parse_records(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Header fields (lower-case names) and block of each record of an archive."""
-    at = 0
-    while at < len(data):
-        split = data.index(b"\r\n\r\n", at)
-        version, *lines = data[at:split].decode().split("\r\n")
-        if not version.startswith("WARC/"):
-            raise ValueError(f"no WARC record at byte {at}")
-        header = {k.lower(): v.strip() for k, _, v in (line.partition(":") for line in lines)}
-        end = split + 4 + int(header["content-length"])
-        yield header, data[split + 4 : end]
-        at = end + 4
+def parse_records(archive: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
+    """Header fields (lower-case names) and block of each record, read one at a time."""
+    while version := archive.readline():
+        if not version.startswith(b"WARC/"):
+            raise ValueError(f"no WARC record before byte {archive.tell()}")
+        header = {}
+        while (line := archive.readline()).strip():
+            name, _, value = line.decode().partition(":")
+            header[name.lower()] = value.strip()
+        yield header, archive.read(int(header["content-length"]))
+        archive.read(len(_END))
 
 
 def read_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Records of all archives in a folder: kind, record_id, concurrent_to, refers_to, target_uri, digest, payload."""
-    schema = "kind string, record_id string, concurrent_to string, refers_to string, target_uri string, digest string, payload binary"
+    """Records of all archives in a folder: kind, record_id, concurrent_to, refers_to, target_uri, digest, payload, payload_digest.
+
+    ``digest`` is what the header says, ``payload_digest`` that of the payload found. A
+    task holds a compressed archive and about ``BATCH_BYTES`` of payloads, or one payload.
+    """
+    schema = "kind string, record_id string, concurrent_to string, refers_to string, target_uri string, digest string, payload binary, payload_digest string"
     names = [c.split()[0] for c in schema.split(", ")]
-    kinds = [*[pa.string()] * 6, pa.binary()]
+    kinds = [*[pa.string()] * 6, pa.binary(), pa.string()]
+
+    def batch_of(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for content in batch.column(0):
-                rows = []
-                for header, block in parse_records(gzip.decompress(content.as_buffer())):
-                    http = header["content-type"].startswith("application/http")
-                    payload = block[block.index(b"\r\n\r\n") + 4 :] if http else block
-                    rows.append((header["warc-type"], header["warc-record-id"], *(header.get(f"warc-{k}") for k in ("concurrent-to", "refers-to", "target-uri", "payload-digest")), payload))
-                for i in range(0, len(rows), 500):
-                    yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows[i : i + 500], strict=True), kinds, strict=True)], names)
+                rows, size = [], 0
+                with gzip.open(pa.BufferReader(content.as_buffer())) as archive:
+                    for header, block in parse_records(archive):
+                        http = header["content-type"].startswith("application/http")
+                        payload = block[block.index(b"\r\n\r\n") + 4 :] if http else block
+                        if rows and (size + len(payload) > BATCH_BYTES or len(rows) == 500):
+                            yield batch_of(rows)
+                            rows, size = [], 0
+                        fields = (header.get(f"warc-{k}") for k in ("concurrent-to", "refers-to", "target-uri", "payload-digest"))
+                        rows.append((header["warc-type"], header["warc-record-id"], *fields, payload, payload_digest(payload)))
+                        size += len(payload)
+                if rows:
+                    yield batch_of(rows)
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(folder).select("content")
     return files.mapInArrow(run, schema)
@@ -123,13 +138,32 @@ def assemble(records: DataFrame) -> DataFrame:
     that lacks its request or metadata has null there.
     """
     part = F.struct("record_id", "target_uri", "payload")
-    answers = records.where("kind IN ('response', 'revisit')").select(F.col("record_id").alias("capture_id"), F.struct("kind", "record_id", "target_uri", "digest", "refers_to", "payload").alias("response"))
+    answers = records.where("kind IN ('response', 'revisit')").select(F.col("record_id").alias("capture_id"), F.struct("kind", "record_id", "target_uri", "digest", "refers_to", "payload", "payload_digest").alias("response"))
     for kind in ("request", "metadata"):
         others = records.where(F.col("kind") == kind).select(F.col("concurrent_to").alias("capture_id"), part.alias(kind))
         answers = answers.join(others, "capture_id", "left")
     return answers.select("capture_id", "request", "response", "metadata")
 
 
+def described(captures: DataFrame) -> DataFrame:
+    """Page, payload and kind of each capture, by the payloads found in the archives.
+
+    A revisit has the payload of the response that it refers to.
+    """
+    page = F.regexp_extract(F.col("metadata.payload").cast("string"), r"(?m)^page_id: (-?\d*)", 1).try_cast("long")
+    own = captures.select(page.alias("page_id"), "capture_id", F.col("response.kind").alias("record_type"), F.col("response.refers_to").alias("stored_id"), F.octet_length("response.payload").cast("long").alias("bytes"), F.col("response.payload_digest").alias("digest"))
+    own = written(own, "capture-payloads")
+    stored = own.where("record_type = 'response'").select(F.col("capture_id").alias("stored_id"), F.col("bytes").alias("stored_bytes"), F.col("digest").alias("stored_digest"))
+    revisit = F.col("record_type") == "revisit"
+    return own.join(stored, "stored_id", "left").select(
+        "page_id",
+        F.when(revisit, F.col("stored_bytes")).otherwise(F.col("bytes")).alias("payload_bytes"),
+        F.when(revisit, F.col("stored_digest")).otherwise(F.col("digest")).alias("payload_digest"),
+        "record_type",
+        F.regexp_extract("stored_id", r":(-?\d+):\d+>$", 1).try_cast("long").alias("refers_to"),
+    )
+
+
 def page_captures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive every page, read the archives back and describe each capture.
 
@@ -138,11 +172,4 @@ def page_captures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     folder = new_run_folder(spark, "warc")
     write_archives(read_table(spark, tables_dir, "pages"), folder)
-    number = lambda name: F.regexp_extract(F.col("metadata.payload").cast("string"), rf"(?m)^{name}: (-?\d*)", 1).try_cast("long")
-    return assemble(read_records(spark, folder)).select(
-        number("page_id").alias("page_id"),
-        number("payload_bytes").alias("payload_bytes"),
-        F.substring_index("response.digest", ":", -1).alias("payload_digest"),
-        F.col("response.kind").alias("record_type"),
-        F.regexp_extract("response.refers_to", r":(-?\d+):\d+>$", 1).try_cast("long").alias("refers_to"),
-    )
+    return described(assemble(read_records(spark, folder)))
