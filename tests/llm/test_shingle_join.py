@@ -1,5 +1,6 @@
 import random
 import re
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -7,7 +8,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tidemark.llm import shingle_join
-from tidemark.llm.shingle_join import PrefixTree, near_duplicates
+from tidemark.llm.shingle_join import PrefixTree, most_shared, near_duplicates, set_bitmaps
+from tidemark.llm.worktables import written
+from tidemark.session import shared_folder
 
 
 @settings(max_examples=300, deadline=None)
@@ -62,3 +65,34 @@ def test_rows_without_id_and_no_rows(spark):
     assert near_duplicates(spark.createDataFrame([], schema)).count() == 0
     found = near_duplicates(spark.createDataFrame([(None, "a b c d e f"), (4, "a b c d e f"), (None, "x"), (5, "y"), (5, "y")], schema)).collect()
     assert sorted(map(str, map(tuple, found))) == sorted(map(str, [(None, 2, 4), (4, 2, 4), (None, 1, None), (5, 1, 5), (5, 1, 5)]))
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.sets(st.integers(0, 2**64 - 1), max_size=90), st.sets(st.integers(0, 2**64 - 1), max_size=300), st.integers(0, 90))
+def test_bitmaps_never_deny_what_sets_share(own, other, common):
+    other |= set(sorted(own)[:common])
+    sizes = np.array([len(own), 0, len(other)])
+    bitmaps = set_bitmaps(np.array(sorted(own) + sorted(other), np.uint64), sizes).to_pylist()
+    assert most_shared(len(own), bitmaps[0], len(other), bitmaps[2]) >= len(own & other)
+    assert most_shared(len(other), bitmaps[2], 0, bitmaps[1]) == 0
+
+
+def test_only_similar_pairs_move_whole_sets_and_work_tables_go(spark, monkeypatch):
+    made = {}
+
+    def noted(df, label):
+        made[label] = max(made.get(label, 0), (table := written(df, label)).count())
+        return table
+
+    monkeypatch.setattr(shingle_join, "written", noted)
+    pick = random.Random(1)
+    # All texts share a passage, and two are copies but for a word.
+    passage = " ".join(f"p{i}" for i in range(30))
+    docs = [(i, " ".join([passage, *(f"w{pick.randrange(10**6)}" for _ in range(100))])) for i in range(50)]
+    docs.append((50, docs[7][1] + " end"))
+    work = Path(shared_folder(spark), "tidemark")
+    before = set(work.glob("*"))
+    found = near_duplicates(spark.createDataFrame(docs, "doc_id long, text string"))
+    assert {r["doc_id"]: r["component_id"] for r in found.collect()} == {i: 7 if i == 50 else i for i in range(51)}
+    assert made["shingle-sets"] == 2
+    assert [p.name.rpartition("-")[0] for p in set(work.glob("*")) - before] == ["near-duplicates"]

@@ -6,7 +6,11 @@ sets is at least ``MATCH_PERCENT``, and linked documents form components.
 
 All sets follow one global order, rare shingles first. A document is filed under
 the shingles at the front of its set, one of which any partner must share. Those that
-no other front holds are left out before anything is shuffled. The
+no other front holds are left out before anything is shuffled.
+
+Most documents that share a shingle are not similar. A bitmap of each set, of two to
+four bits a shingle, shows it: a bit that only one set has is a shingle that the other
+lacks. Only pairs that may still be similar have their whole sets moved. The
 sets of a document's candidates are stored in a prefix tree and compared with it
 in one walk: sets with a common beginning share its overlap count, and a subtree
 is left as soon as the shingles that remain cannot reach the similarity asked
@@ -35,7 +39,7 @@ from pyspark.sql import functions as F
 from tidemark.llm.components import components
 from tidemark.llm.repeated_items import hit_cells, is_hit, only_repeated
 from tidemark.llm.shingles import prefix_length, set_fingerprint, shingles, slices, text_bytes, word_counts, words
-from tidemark.llm.worktables import written
+from tidemark.llm.worktables import written, written_alone
 from tidemark.sources.tables import read_table
 
 MATCH_PERCENT = 80
@@ -95,8 +99,33 @@ class PrefixTree:
         return found
 
 
+def set_bitmaps(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """A bitmap of each set of shingles, of 64 bits or the least power of two that is twice its size."""
+    bits = 1 << np.ceil(np.log2(np.maximum(2 * sizes, 64))).astype(np.int64)
+    ends = np.cumsum(bits)
+    marked = np.zeros(bits.sum(), bool)
+    marked[np.repeat(ends - bits, sizes) + (values & np.repeat(bits - 1, sizes).astype(np.uint64)).astype(np.int64)] = True
+    borders = np.append(0, ends // 8).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(borders), pa.py_buffer(np.packbits(marked, bitorder="little"))])
+
+
+def most_shared(size: int, bitmap: bytes, other_size: int, other_bitmap: bytes) -> int:
+    """The most shingles that two sets can share by their bitmaps."""
+    a, b = int.from_bytes(bitmap, "little"), int.from_bytes(other_bitmap, "little")
+    # The halves of a longer bitmap laid over each other are the bitmap of half its length.
+    n, m = 8 * len(bitmap), 8 * len(other_bitmap)
+    while n > m:
+        n //= 2
+        a = (a >> n) | (a & ((1 << n) - 1))
+    while m > n:
+        m //= 2
+        b = (b >> m) | (b & ((1 << m) - 1))
+    both = (a & b).bit_count()
+    return min(size - a.bit_count() + both, other_size - b.bit_count() + both)
+
+
 def _set_table(docs: DataFrame, common: np.ndarray, wanted: np.ndarray | None = None) -> DataFrame:
-    """``doc_id, size, print, items``: the fronts of all sets, or whole sets of the documents in marked cells."""
+    """``doc_id, size, print, bitmap, items``: the fronts of all sets, or whole sets of the documents in marked cells."""
     shared = docs.sparkSession.sparkContext.broadcast((common, wanted))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,9 +141,9 @@ def _set_table(docs: DataFrame, common: np.ndarray, wanted: np.ndarray | None =
                 ends = np.cumsum(sizes)
                 take = np.repeat(ends - sizes - (np.cumsum(kept) - kept), kept) + np.arange(kept.sum())
                 items = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(kept)).astype(np.int32)), pa.array(values[take].view(np.int64)))
-                yield pa.RecordBatch.from_arrays([some.column(0), pa.array(sizes), pa.array(set_fingerprint(values, sizes).view(np.int64)), items], ["doc_id", "size", "print", "items"])
+                yield pa.RecordBatch.from_arrays([some.column(0), pa.array(sizes), pa.array(set_fingerprint(values, sizes).view(np.int64)), set_bitmaps(values, sizes), items], ["doc_id", "size", "print", "bitmap", "items"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, size long, print long, items array<long>")
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, size long, print long, bitmap binary, items array<long>")
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,9 +160,23 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
 
-def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _may_be_similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pairs (doc, other, size, bitmap, other_size, other_bitmap) whose bitmaps do not rule it out."""
+    for batch in batches:
+        sides = zip(*(c.to_pylist() for c in batch.columns[2:]), strict=True)
+        kept = [(100 + MATCH_PERCENT) * most_shared(*own) >= MATCH_PERCENT * (own[0] + own[2]) for own in sides]
+        yield batch.select(["doc", "other"]).filter(pa.array(kept, pa.bool_()))
+
+
+def _links(pairs: DataFrame, fronts: DataFrame, docs: DataFrame, common: np.ndarray) -> DataFrame:
     """The ``doc, other`` pairs that are similar, as ``a, b``."""
-    pairs = pairs.distinct()
+    bitmaps = fronts.select("doc_id", "size", "bitmap").dropDuplicates(["doc_id"])
+    own = bitmaps.toDF("doc", "size", "bitmap")
+    both = pairs.distinct().join(own, "doc").join(bitmaps.toDF("other", "other_size", "other_bitmap"), "other")
+    pairs = written(both.select("doc", "other", "size", "bitmap", "other_size", "other_bitmap").mapInArrow(_may_be_similar, "doc long, other long"), "likely-pairs")
+    # Marked in a table of fixed size, which spares a join that would shuffle all texts.
+    wanted = hit_cells(pairs.select(F.array("doc", "other").alias("items")), 1)
+    sets = written(_set_table(docs, common, wanted).select("doc_id", "items"), "shingle-sets").dropDuplicates(["doc_id"])
     trees = pairs.groupBy("other").agg(F.ceil(F.count("*") / TREE_SETS).alias("trees"))
     dealt = pairs.join(trees, "other").withColumn("tree", F.pmod(F.xxhash64("doc"), "trees"))
     filed = dealt.join(sets.select(F.col("doc_id").alias("doc"), "items"), "doc").groupBy("other", "tree").agg(F.collect_list("doc").alias("docs"), F.collect_list("items").alias("sets"))
@@ -146,6 +189,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     The smallest id of a component names it.
     """
+    return written_alone(lambda: _near_duplicates(docs), "near-duplicates")
+
+
+def _near_duplicates(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     common = word_counts(docs)
     fronts = written(_set_table(docs, common), "shingle-fronts")
@@ -156,9 +203,6 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     entry = F.struct("doc", "size", "at")
     several = filed.groupBy("shingle").agg(F.min(entry).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     met = written(filed.join(several, "shingle"), "shared-shingles")
-    # Marked in a table of fixed size, which spares a join that would shuffle all texts.
-    wanted = hit_cells(met.select("doc").distinct().select(F.array("doc").alias("items")), 1)
-    sets = written(_set_table(docs, common, wanted), "shingle-sets").dropDuplicates(["doc_id"])
 
     enough = lambda a, b, most: (100 + MATCH_PERCENT) * most >= MATCH_PERCENT * (a + b)
     possible = lambda a, a_at, b, b_at: enough(a, b, F.least(a - a_at, b - b_at))
@@ -166,14 +210,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     # The first document it shares most with, and the very first one: two trials each.
     shares = early.groupBy("doc", F.col("first.doc").alias("other")).agg(F.count("*").alias("n"))
     trials = shares.groupBy("doc").agg(F.array(F.max_by("other", F.struct("n", "other")), F.min("other")).alias("others"))
-    linked = written(_links(trials.select("doc", F.explode("others").alias("other")), sets), "links")
+    linked = written(_links(trials.select("doc", F.explode("others").alias("other")), fronts, docs, common), "links")
     grouped = met.join(components(linked).select(F.col("node").alias("doc"), "component"), "doc", "left").withColumn("component", F.coalesce("component", "doc"))
     under = Window.partitionBy("shingle")
     apart = grouped.withColumns({"low": F.min("component").over(under), "high": F.max("component").over(under)}).where("low < high")
     apart = written(apart.select("shingle", "doc", "size", "at", "component"), "apart")
     rest = apart.alias("x").join(apart.alias("y"), F.expr("x.shingle = y.shingle AND x.doc < y.doc AND x.component != y.component"))
     rest = rest.where(possible(F.col("x.size"), F.col("x.at"), F.col("y.size"), F.col("y.at"))).select(F.col("y.doc").alias("doc"), F.col("x.doc").alias("other"))
-    final = components(linked.union(_links(rest, sets))).select(F.col("node").alias("doc_id"), "component")
+    final = components(linked.union(_links(rest, fronts, docs, common))).select(F.col("node").alias("doc_id"), "component")
     names = firsts.select("print", "doc_id").join(final, "doc_id", "left").select("print", F.coalesce("component", "doc_id").alias("component"))
     found = fronts.select("doc_id", F.col("size").alias("n_shingles"), "print").join(names, "print", "left")
     return found.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
