@@ -4,7 +4,7 @@ Each stage takes the documents that the stage before it kept and returns them
 with its decisions applied, in the columns of ``documents``; the last one returns
 where every piece of text lies in the training sequences. Between stages the
 rows are written to the session's shared folder, so a lost executor costs one
-stage at most.
+stage at most. What a stage writes on the way is deleted when it ends.
 
 Null and empty texts have no language and go in the first stage. Of rows equal in id
 and text one stays. Rows without an id go through all stages, but are not told apart
@@ -13,12 +13,14 @@ as near duplicates. An empty table gives no sequences.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm import benchmark_overlap, language_id, line_dedup, sequence_packing, shingle_join
 from tidemark.llm.encoding import tokenizer_file
-from tidemark.llm.worktables import written
+from tidemark.llm.worktables import written, written_alone
 from tidemark.sources.tables import read_table
 
 
@@ -72,5 +74,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = written(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        docs = written_alone(partial(stage, spark, docs, sf_dir), name.replace(" ", "-"))
     return docs

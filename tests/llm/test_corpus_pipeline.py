@@ -1,8 +1,11 @@
 import random
+from pathlib import Path
 
 import pytest
 
 import corpus_pipeline
+from tidemark.session import shared_folder
+from tidemark.llm.worktables import written
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 #: Made-up words for two languages.
@@ -56,3 +59,12 @@ def test_leak_stage_drops_only_leaking_documents(spark, tables_dir):
     rows = [(1, f"{prose(pick, 'bb', 30)} {item} {prose(pick, 'bb', 30)}", "bb")] + [(i, prose(pick, "bb", 80), "bb") for i in range(2, 20)] + [(30, None, None), (None, "no id", None)]
     kept = corpus_pipeline.drop_benchmark_leaks(spark, table(spark, rows), tables_dir)
     assert {r["doc_id"] for r in kept.collect()} == {*range(2, 20), 30, None}
+
+
+def test_only_the_results_of_stages_stay_on_disk(spark, tmp_path, monkeypatch):
+    table(spark, [(1, "one", "aa"), (2, "two", "aa")]).write.parquet(f"{tmp_path}/documents.parquet")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, lambda spark, docs, _: written(written(docs, "step"), "step").where("doc_id > 1")) for name in ("first stage", "second stage")])
+    work = Path(shared_folder(spark), "tidemark")
+    before = set(work.glob("*"))
+    assert texts(corpus_pipeline.run(spark, str(tmp_path))) == [("2", "two")]
+    assert sorted(p.name.rpartition("-")[0] for p in set(work.glob("*")) - before) == ["first-stage", "second-stage"]

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.rare_fronts import may_match, shared_fronts
 from tidemark.llm.shingles import line_borders, prefix_length, set_fingerprint, shingles, slices, text_bytes, word_counts, words
-from tidemark.llm.worktables import written
+from tidemark.llm.worktables import written, written_alone
 from tidemark.sources.tables import read_table
 
 MATCH_PERCENT = 80
@@ -133,7 +133,8 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     Adds no column except ``lines_removed``; an ``n_chars`` column is brought up to date.
     """
     keyed = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).withColumn("doc", F.xxhash64("doc_id", "text"))
-    gone = repeated_lines(keyed.select("doc_id", "text", "doc").distinct()).groupBy("doc").agg(F.collect_set("line").alias("gone"))
+    rows = keyed.select("doc_id", "text", "doc").distinct()
+    gone = written_alone(lambda: repeated_lines(rows).groupBy("doc").agg(F.collect_set("line").alias("gone")), "repeated-lines")
     lines = F.split("text", "\n", -1)
     kept = F.filter(lines, lambda _, i: ~F.array_contains("gone", i))
     cut = keyed.join(gone, "doc", "left").withColumn("left", F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")))
