@@ -1,7 +1,9 @@
 import random
 import re
 
+from tidemark.llm import line_dedup
 from tidemark.llm.line_dedup import remove_repeated_lines
+from tidemark.llm.shingles import word_counts
 
 
 def shingle_set(line):
@@ -54,3 +56,12 @@ def test_odd_tables(spark):
     same = [(1, "the same text in two equal rows", 31)] * 2
     found = remove_repeated_lines(spark.createDataFrame([*same, (None, "another one without any id", 26), (3, "the same text in two equal rows\nmore", 36)], schema)).collect()
     assert sorted((str(r["doc_id"]), r["text"], r["n_chars"]) for r in found) == [("1", same[0][1], 31)] * 2 + [("3", "more", 4), ("None", "another one without any id", 26)]
+
+
+def test_whole_sets_are_found_without_moving_texts(spark):
+    docs = [(i << 10, f"first line of text number {i}\n\nand another one {i}") for i in range(50)]
+    table = spark.createDataFrame([*docs, docs[7]], "doc long, text string")
+    sets = line_dedup._full_sets(table, spark.createDataFrame([(7 << 10, 2), (9 << 10, 0)], "doc long, line int"), word_counts(table))
+    assert "Join" not in sets._jdf.queryExecution().executedPlan().toString()
+    found = [r["key"] for r in sets.collect()]
+    assert len(found) == len(set(found)) == 2

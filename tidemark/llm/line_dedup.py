@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.rare_fronts import may_match, shared_fronts
+from tidemark.llm.repeated_items import hit_cells, is_hit, only_repeated
 from tidemark.llm.shingles import line_borders, prefix_length, set_fingerprint, shingles, slices, text_bytes, word_counts, words
 from tidemark.llm.worktables import written, written_alone
 from tidemark.sources.tables import read_table
@@ -64,27 +65,25 @@ def _line_table(docs: DataFrame, common: np.ndarray) -> DataFrame:
 
 
 def _full_sets(docs: DataFrame, wanted: DataFrame, common: np.ndarray) -> DataFrame:
-    """``key, items``: whole shingle sets of the lines at the wanted ``doc, line, key``."""
-    shared = docs.sparkSession.sparkContext.broadcast(common)
+    """``key, items``: whole shingle sets of the lines at the wanted ``doc, line``, and of a few others."""
+    # Marked in a table of fixed size, which spares a join that would shuffle all texts.
+    places = hit_cells(wanted.select(F.array(F.col("doc").bitwiseXOR(F.col("line").cast("long"))).alias("items")), 1)
+    shared = docs.sparkSession.sparkContext.broadcast((common, places))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        common, places = shared.value
         for batch in batches:
-            for at, n in slices(batch, batch.column(0)):
+            for at, n in slices(batch, batch.column(1)):
                 some = batch.slice(at, n)
-                data, borders = text_bytes(some.column(0))
+                data, borders = text_bytes(some.column(1))
                 lines, owner = line_borders(data, borders)
-                values, sizes = shingles(*words(data, lines), shared.value)
-                first = np.searchsorted(owner, np.arange(n))
-                counts = some.column(1).value_lengths().to_numpy()
-                at_line = np.repeat(first, counts) + some.column(1).flatten().to_numpy()
-                ends = np.cumsum(sizes)
-                own = sizes[at_line]
-                take = np.repeat(ends[at_line] - own - (np.cumsum(own) - own), own) + np.arange(own.sum())
-                yield pa.RecordBatch.from_arrays([some.column(2).flatten(), _lists(values[take], own)], ["key", "items"])
+                values, sizes = shingles(*words(data, lines), common)
+                number = np.arange(len(owner)) - np.searchsorted(owner, owner)
+                taken = (sizes > 0) & is_hit(places, some.column(0).to_numpy()[owner] ^ number)
+                keys = set_fingerprint(values, sizes)[taken].view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(keys), _lists(values[np.repeat(taken, sizes)], sizes[taken])], ["key", "items"])
 
-    by_doc = wanted.groupBy("doc").agg(F.collect_list(F.struct("line", "key")).alias("w"))
-    found = docs.join(by_doc, "doc").select("text", "w.line", "w.key")
-    return found.mapInArrow(run, "key long, items array<long>")
+    return docs.select("doc", "text").mapInArrow(run, "key long, items array<long>").dropDuplicates(["key"])
 
 
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -98,13 +97,15 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """``doc, line`` of every line that matches an earlier one.
 
-    ``docs`` has doc_id, text and doc, a key of the row.
+    ``docs`` has doc_id, text and doc, a key of both. Equal rows give equal lines.
     """
     common = word_counts(docs)
     lines = written(_line_table(docs.select("doc_id", "doc", "text"), common), "lines")
     place = F.struct("doc_id", "doc", "line")
-    firsts = lines.groupBy("key").agg(F.min(F.struct("doc_id", "doc", "line", "size", "rarest")).alias("f")).select("key", "f.*")
-    filed = firsts.select("key", "size", place.alias("place"), F.posexplode("rarest").alias("at", "shingle"))
+    # Most shingles occur in one line only. They go before anything is shuffled.
+    shared = only_repeated(lines.withColumnRenamed("rarest", "items"))
+    firsts = shared.groupBy("key").agg(F.min(F.struct("doc_id", "doc", "line", "size", "places", "items")).alias("f")).select("key", "f.*")
+    filed = firsts.select("key", "size", place.alias("place"), F.explode(F.arrays_zip("places", "items")).alias("e")).select("key", "size", "place", F.col("e.places").alias("at"), F.col("e.items").alias("shingle"))
     under = Window.partitionBy("shingle")
     entry = F.struct("place", "key", "size", "at")
     met = written(filed.withColumns({"n": F.count("*").over(under), "first": F.min(entry).over(under)}).where("n > 1"), "shared-shingles")
@@ -112,7 +113,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     # From the first shared shingle on, no more can be shared than either set has left,
     # so a matching pair always passes there.
     possible = lambda a_size, a_at, b_size, b_at: (100 * F.least(a_size, b_size) >= MATCH_PERCENT * F.greatest(a_size, b_size)) & ((100 + MATCH_PERCENT) * F.least(a_size - a_at, b_size - b_at) >= MATCH_PERCENT * (a_size + b_size))
-    sets = written(_full_sets(docs, met.select("place.doc", "place.line", "key").distinct(), common), "line-sets")
+    sets = written(_full_sets(docs, met.select("place.doc", "place.line").distinct(), common), "line-sets")
     early = met.where(F.col("key") != F.col("first.key")).where(possible(F.col("size"), F.col("at"), F.col("first.size"), F.col("first.at")))
     # The first line it shares most with, and the very first one: two trials each.
     shares = early.groupBy("key", F.col("first.key").alias("other"), F.col("first.place").alias("place")).agg(F.count("*").alias("n"))
@@ -123,7 +124,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     pairs = fronts.alias("x").join(fronts.alias("y"), F.expr("x.item = y.item AND NOT IF(x.place < y.place, y.near, x.near)") & may_match("x", "y", MATCH_PERCENT))
     rest = pairs.select(F.expr("IF(x.place < y.place, y.key, x.key)").alias("key"), F.expr("IF(x.place < y.place, x.key, y.key)").alias("other"))
     near = matched.union(_verified(rest, sets).withColumn("near", F.lit(True)))
-    keepers = firsts.select("key", place.alias("keeper")).join(near, "key", "left")
+    keepers = lines.groupBy("key").agg(F.min(place).alias("keeper")).join(near, "key", "left")
     return lines.join(keepers, "key").where(F.col("near") | (F.col("keeper") < place)).select("doc", "line")
 
 
@@ -133,8 +134,7 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     Adds no column except ``lines_removed``; an ``n_chars`` column is brought up to date.
     """
     keyed = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).withColumn("doc", F.xxhash64("doc_id", "text"))
-    rows = keyed.select("doc_id", "text", "doc").distinct()
-    gone = written_alone(lambda: repeated_lines(rows).groupBy("doc").agg(F.collect_set("line").alias("gone")), "repeated-lines")
+    gone = written_alone(lambda: repeated_lines(keyed.select("doc_id", "text", "doc")).groupBy("doc").agg(F.collect_set("line").alias("gone")), "repeated-lines")
     lines = F.split("text", "\n", -1)
     kept = F.filter(lines, lambda _, i: ~F.array_contains("gone", i))
     cut = keyed.join(gone, "doc", "left").withColumn("left", F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")))

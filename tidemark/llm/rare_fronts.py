@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.repeated_items import only_repeated
+
 
 def shared_fronts(sets: DataFrame, percent: int) -> DataFrame:
     """The rarest items of each ``key, items`` set that other sets hold too.
@@ -17,13 +19,17 @@ def shared_fronts(sets: DataFrame, percent: int) -> DataFrame:
     item and filed. Of two sets with a Jaccard similarity of ``percent`` or more,
     the smaller one is filed under an item that stands here for both.
     """
-    each = sets.select("key", F.size("items").alias("size"), F.explode("items").alias("item"))
-    counts = each.groupBy("item").agg(F.count("*").alias("n"))
+    # Items of one set only come first in the order and meet nobody, so they need only be counted.
+    held = only_repeated(sets.select("key", F.size("items").alias("size"), "items"))
+    each = held.select("key", "size", F.explode("items").alias("item"))
+    counts = each.groupBy("item").agg(F.count("*").alias("n")).where("n > 1")
     ordered = each.join(counts, "item").groupBy("key", "size").agg(F.sort_array(F.collect_list(F.struct("n", "item"))).alias("rarest"))
+    ordered = ordered.withColumn("before", F.col("size") - F.size("rarest"))
     # A larger partner holds at least this much of the smaller set, a smaller one of the larger.
     met_by_larger = F.expr(f"size - (2 * {percent} * size + {99 + percent}) div {100 + percent} + 1")
     met_by_smaller = F.expr(f"cast(size - ({percent} * size + 99) div 100 + 1 as int)")
-    placed = ordered.select("key", "size", F.posexplode(F.slice("rarest", F.lit(1), met_by_smaller)).alias("at", "one")).where("one.n > 1")
+    front = F.slice("rarest", F.lit(1), F.greatest(met_by_smaller - F.col("before"), F.lit(0)))
+    placed = ordered.select("key", "size", "before", F.posexplode(front).alias("i", "one")).withColumn("at", F.col("before") + F.col("i"))
     return placed.select("key", "size", "at", F.col("one.item").alias("item"), (F.col("at") < met_by_larger).alias("filed"))
 
 
