@@ -74,3 +74,17 @@ def test_empty_tables(spark):
     docs, items = (spark.createDataFrame([], s) for s in ("doc_id long, text string", "item_id long, text string"))
     assert leaked_items(docs, items).count() == 0
     assert leaked_items(docs, spark.createDataFrame([(1, "some words of an item")], items.schema)).count() == 0
+
+
+def test_tasks_get_only_the_rows_of_words_that_passages_use(spark, monkeypatch):
+    sizes, product = [], benchmark_overlap._product
+
+    def measured(passages, weights, *arrays):
+        sizes.extend(array.size for array in arrays)
+        return product(passages, weights, *arrays)
+
+    monkeypatch.setattr(benchmark_overlap, "_product", measured)
+    items = spark.createDataFrame([(1, "one two three four"), (2, "three four five six")], "item_id long, text string")
+    basis = benchmark_overlap.latent_space(items, np.ones(COUNT_CELLS, np.float32), 2)
+    assert np.allclose(basis.T @ basis, np.eye(2))
+    assert max(sizes) <= 6 * 2

@@ -47,15 +47,16 @@ def _cells(found: np.ndarray) -> np.ndarray:
     return (found % np.uint64(COUNT_CELLS)).astype(np.int64)
 
 
-def _product(passages: DataFrame, weights: np.ndarray, basis: np.ndarray) -> np.ndarray:
+def _product(passages: DataFrame, weights: np.ndarray, cells: np.ndarray, basis: np.ndarray) -> np.ndarray:
     """AᵀA times ``basis`` for the passages' normalised TF-IDF matrix A.
 
-    Tasks send the rows for the words they hold; sums are formed by word.
+    ``cells`` are those of the passages' words; ``basis`` has a row for each. Tasks
+    send the rows for the words they hold; sums are formed by word.
     """
-    shared = passages.sparkSession.sparkContext.broadcast((weights, basis))
+    shared = passages.sparkSession.sparkContext.broadcast((weights, cells, basis))
 
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, basis = shared.value
+        weights, used, basis = shared.value
         total: dict[int, np.ndarray] = {}
         for batch in batches:
             found, counts = words(*text_bytes(batch.column(0)))
@@ -63,7 +64,7 @@ def _product(passages: DataFrame, weights: np.ndarray, basis: np.ndarray) -> np.
                 cells, times = np.unique(own, return_counts=True)
                 row = times * weights[cells]
                 row = row / max(np.linalg.norm(row), 1e-12)
-                latent = row @ basis[cells]
+                latent = row @ basis[np.searchsorted(used, cells)]
                 for cell, x in zip(cells.tolist(), row, strict=True):
                     total[cell] = total.get(cell, 0) + x * latent
         yield _rows(total)
@@ -77,9 +78,10 @@ def _product(passages: DataFrame, weights: np.ndarray, basis: np.ndarray) -> np.
 
     schema = "cell int, row binary"
     rows = passages.select("text").mapInArrow(partial, schema).repartition("cell").mapInArrow(add, schema).toArrow()
-    out = np.zeros((COUNT_CELLS, basis.shape[1]))
-    for cell, row in zip(rows.column("cell").to_pylist(), rows.column("row").to_pylist(), strict=True):
-        out[cell] = np.frombuffer(row)
+    shared.destroy()
+    out = np.zeros_like(basis)
+    for cell, row in zip(rows.column("cell").to_numpy(), rows.column("row").to_pylist(), strict=True):
+        out[np.searchsorted(cells, cell)] = np.frombuffer(row)
     return out
 
 
@@ -89,14 +91,18 @@ def _rows(total: dict[int, np.ndarray]) -> pa.RecordBatch:
 
 def latent_space(passages: DataFrame, weights: np.ndarray, rank: int) -> np.ndarray:
     """Orthonormal directions (word cell by rank) that carry the most of the passages."""
-    basis = np.random.default_rng(11).standard_normal((COUNT_CELLS, rank))
+    # Tasks get the rows of words that passages use, which are few of all cells.
+    cells = np.flatnonzero(word_counts(passages))
+    basis = np.random.default_rng(11).standard_normal((COUNT_CELLS, rank))[cells]
     for _ in range(POWER_STEPS):
-        image = _product(passages, weights, basis)
+        image = _product(passages, weights, cells, basis)
         used = np.flatnonzero(image.any(axis=1))
-        basis = np.zeros((COUNT_CELLS, min(rank, max(1, len(used)))))
+        basis = np.zeros((len(cells), min(rank, max(1, len(used)))))
         if len(used):
             basis[used] = np.linalg.qr(image[used])[0]
-    return basis
+    whole = np.zeros((COUNT_CELLS, basis.shape[1]))
+    whole[cells] = basis
+    return whole
 
 
 def common_subsequence(pattern: list[int], text: list[int]) -> int:
