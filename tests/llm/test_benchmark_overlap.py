@@ -88,3 +88,14 @@ def test_tasks_get_only_the_rows_of_words_that_passages_use(spark, monkeypatch):
     basis = benchmark_overlap.latent_space(items, np.ones(COUNT_CELLS, np.float32), 2)
     assert np.allclose(basis.T @ basis, np.eye(2))
     assert max(sizes) <= 6 * 2
+
+
+def test_windows_without_enough_words_of_an_item_are_not_aligned(spark, monkeypatch):
+    item = "the of and to in is that it for was " + prose(random.Random(2), 30)
+    block = benchmark_overlap._block(spark.createDataFrame([(1, item)], "item_id long, text string"), np.ones(COUNT_CELLS, np.float32))
+    aligned = []
+    monkeypatch.setattr(benchmark_overlap, "common_subsequence", lambda *texts: aligned.append(texts) or 0)
+    block.leaks(np.array(block.words[0][:3] * 100, np.uint64))
+    assert not aligned
+    block.leaks(np.array(block.words[0], np.uint64))
+    assert aligned

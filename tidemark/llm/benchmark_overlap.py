@@ -22,6 +22,7 @@ once per id pair. Empty tables give no leaks. Extra columns are ignored.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -112,8 +113,8 @@ def common_subsequence(pattern: list[int], text: list[int]) -> int:
         places[word] = places.get(word, 0) | 1 << i
     everything = (1 << len(pattern)) - 1
     row = everything
-    for word in text:
-        hit = row & places.get(word, 0)
+    for word in filter(places.__contains__, text):
+        hit = row & places[word]
         row = ((row + hit) | (row - hit)) & everything
     return len(pattern) - row.bit_count()
 
@@ -133,6 +134,7 @@ class Items:
     def __post_init__(self):
         #: Windows for an item are the largest power of two that it fills.
         self.sizes = np.array([1 << (len(w).bit_length() - 1) for w in self.words])
+        self.counts = [dict(Counter(w)) for w in self.words]
 
     def leaks(self, own: np.ndarray) -> dict[int, float]:
         """Items that a document's words leak, with the share of the item found."""
@@ -144,14 +146,15 @@ class Items:
         rows = self.rows[cells]
         known = np.concatenate([[0], np.cumsum(weight * (rows > 0))])
         sizes = self.sizes
+        text = own.tolist()
         found: dict[int, float] = {}
         for size in np.unique(sizes).tolist():
             width = min(size, len(own))  # a shorter document is one window
-            starts = np.arange(0, len(own) - width + 1, max(1, width // 4))
+            step = max(1, width // 4) if width == size else width
+            starts = np.arange(0, len(own) - width + 1, step)
             total = whole[starts + width] - whole[starts]
             near = known[starts + width] - known[starts] >= LEAST_COSINE**2 * total
-            starts, total = starts[near], total[near]
-            if not len(starts):
+            if not near.any():
                 continue
             group = np.flatnonzero(sizes == size)
             if size not in self.by_size:
@@ -159,17 +162,24 @@ class Items:
             parts = self.by_size[size]
             for at in range(0, len(starts), 256):
                 some = starts[at : at + 256]
-                products = parts[rows[some[:, None] + np.arange(width)]].sum(axis=1)
-                cosines = products / np.sqrt(total[at : at + 256])[:, None]
-                for window, item in zip(*np.nonzero(cosines >= LEAST_COSINE), strict=True):
+                # Windows overlap, so the words of each step are added up once.
+                steps = parts.take(rows[some[0] : some[-1] + width], axis=0).reshape(-1, step, len(group)).sum(axis=1)
+                products = sum(steps[k : k + len(some)] for k in range(width // step))
+                least = np.where(near[at : at + 256], LEAST_COSINE * np.sqrt(total[at : at + 256]), np.inf)
+                for window, item in zip(*np.nonzero(products >= least[:, None]), strict=True):
                     item, start = int(group[item]), int(some[window])
                     if found.get(item, 0) < 1:
-                        share = self._share(item, own[max(0, start - len(self.words[item])) : start + width + len(self.words[item])].tolist())
+                        share = self._share(item, text[max(0, start - len(self.words[item])) : start + width + len(self.words[item])])
                         if share:
                             found[item] = max(found.get(item, 0), share)
         return found
 
     def _share(self, item: int, near: list[int]) -> float:
+        # A subsequence holds no word more often than the item and the text do.
+        own = self.counts[item]
+        common = Counter(filter(own.__contains__, near))
+        if sum(min(n, own[word]) for word, n in common.items()) < PARAPHRASE_SHARE * len(self.words[item]):
+            return 0.0
         share = common_subsequence(self.words[item], near) / len(self.words[item])
         answer = self.answers[item]
         if share >= COPY_SHARE:
