@@ -13,16 +13,23 @@ from __future__ import annotations
 import json
 import os
 import re
+from itertools import islice
 
 import numpy as np
 from tokenizers import Tokenizer
 
-#: Words remembered per Python worker; beyond it the memory starts afresh.
-REMEMBERED_WORDS = 1_000_000
+#: Words remembered per Python worker; beyond it only the first ones stay, among which are the commonest.
+REMEMBERED_WORDS = 600_000
+KEPT_WORDS = 200_000
+#: Words that go to the library in one text, which costs less than a text for each.
+JOINED_WORDS = 1000
 
 #: Marks a text's first word, which has no space before it. A Unicode noncharacter.
 _FIRST = "﷐"
 
+#: Stands between words in one text, where both tokenizer families give it one id of its own.
+_MARK = "~"
+
 _encoders: dict[str, "WordEncoder"] = {}
 
 
@@ -47,9 +54,8 @@ class WordEncoder:
         spec = json.loads(self.tokenizer.to_str())
         self.cut = _cut_rule(spec)
         self.uncut = [_FIRST, *(token["content"] for token in spec["added_tokens"])]
-        self._forget()
-
-    def _forget(self) -> None:
+        mark = self.tokenizer.encode(f" {_MARK}", add_special_tokens=False).ids
+        self.mark = mark[0] if len(mark) == 1 else None
         self.known: dict[str, int] = {}
         self.ids = np.zeros(1 << 20, np.int32)
         self.used = 0
@@ -63,7 +69,8 @@ class WordEncoder:
             flat = np.fromiter((i for ids in found for i in ids), np.int32)
             return flat, np.array([len(ids) for ids in found], np.int64)
         if len(self.known) > REMEMBERED_WORDS:
-            self._forget()
+            self.known = dict(islice(self.known.items(), KEPT_WORDS))
+            self.used = int(self.starts[KEPT_WORDS])
         words: list[str] = []
         counts = np.zeros(len(texts), np.int64)
         for i, text in enumerate(texts):
@@ -83,11 +90,29 @@ class WordEncoder:
         before = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(counts)])]
         return self.ids[take], np.diff(before)
 
-    def _learn(self, words: list[str]) -> None:
+    def _encode_joined(self, words: list[str]) -> tuple[np.ndarray, np.ndarray] | None:
+        """Ids of words that each follow a space, or None if the marks do not tell them apart."""
+        text = "".join(f" {word} {_MARK}" for word in words)
+        ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int32)
+        marks = np.flatnonzero(ids == self.mark)
+        if len(marks) != len(words):
+            return None
+        return np.delete(ids, marks), np.diff(marks, prepend=-1) - 1
+
+    def _encode_alone(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         spaced = [w[1:] if w[0:1] == _FIRST else " " + w for w in words]
         found = [e.ids for e in self.tokenizer.encode_batch_fast(spaced, add_special_tokens=False)]
         lengths = np.array([len(ids) for ids in found], np.int64)
-        flat = np.fromiter((i for ids in found for i in ids), np.int32, int(lengths.sum()))
+        return np.fromiter((i for ids in found for i in ids), np.int32, int(lengths.sum())), lengths
+
+    def _learn(self, words: list[str]) -> None:
+        alone = [w for w in words if self.mark is None or w[0:1] == _FIRST or _MARK in w]
+        apart = set(alone)
+        joined = [w for w in words if w not in apart]
+        words = joined + alone
+        parts = [joined[at : at + JOINED_WORDS] for at in range(0, len(joined), JOINED_WORDS)]
+        found = [self._encode_joined(part) or self._encode_alone(part) for part in parts] + [self._encode_alone(alone)]
+        flat, lengths = (np.concatenate(column) for column in zip(*found, strict=True))
         first, n = len(self.known), len(words)
         while self.used + len(flat) > len(self.ids):
             self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
