@@ -96,3 +96,20 @@ def test_only_similar_pairs_move_whole_sets_and_work_tables_go(spark, monkeypatc
     assert {r["doc_id"]: r["component_id"] for r in found.collect()} == {i: 7 if i == 50 else i for i in range(51)}
     assert made["shingle-sets"] == 2
     assert [p.name.rpartition("-")[0] for p in set(work.glob("*")) - before] == ["near-duplicates"]
+
+
+def test_a_passage_of_many_texts_pairs_none_of_them(spark, monkeypatch):
+    made = {}
+
+    def noted(df, label):
+        made[label] = made.get(label, 0) + (table := written(df, label)).count()
+        return table
+
+    monkeypatch.setattr(shingle_join, "written", noted)
+    pick = random.Random(6)
+    # The words of the passage are rarer than all others, its shingles are the only common ones.
+    passage = " ".join(f"p{i}" for i in range(30))
+    docs = [(i, " ".join([passage, *(f"w{pick.randrange(20)}" for _ in range(120))])) for i in range(300)]
+    found = near_duplicates(spark.createDataFrame(docs, "doc_id long, text string"))
+    assert all(r["doc_id"] == r["component_id"] for r in found.collect())
+    assert made["shared-shingles"] < 300 and made["apart"] < 300

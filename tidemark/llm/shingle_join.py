@@ -4,9 +4,10 @@ A document is the set of its distinct five-word shingles; one to four words are
 a single shingle. Two documents are linked if the Jaccard similarity of their
 sets is at least ``MATCH_PERCENT``, and linked documents form components.
 
-All sets follow one global order, rare shingles first. A document is filed under
-the shingles at the front of its set, one of which any partner must share. Those that
-no other front holds are left out before anything is shuffled.
+All sets follow one global order, rare shingles first, by their counts in a table of
+fixed size. A document is filed under the shingles at the front of its set, one of which
+any partner must share. Those that no other front holds are left out before anything is
+shuffled. A passage that many documents share comes last and brings none of them together.
 
 Most documents that share a shingle are not similar. A bitmap of each set, of two to
 four bits a shingle, shows it: a bit that only one set has is a shingle that the other
@@ -20,7 +21,8 @@ several trees, in several tasks.
 Documents with equal sets are joined first. Each other one then meets two of the
 first documents under its shingles, which links large families in linear work.
 Documents under one shingle that are still in different components are compared
-with each other, so no link that joins two components is missed.
+with each other, so no link that joins two components is missed; those of its
+commonest component only with the others.
 
 Null texts and texts without words have an empty set and link with nothing.
 Rows without an id link nothing and get the component of an equal set, if any.
@@ -33,12 +35,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import components
 from tidemark.llm.repeated_items import hit_cells, is_hit, only_repeated
-from tidemark.llm.shingles import prefix_length, set_fingerprint, shingles, slices, text_bytes, word_counts, words
+from tidemark.llm.shingles import prefix_length, set_fingerprint, shingle_ranks, shingles, slices, text_bytes, word_counts, words
 from tidemark.llm.worktables import written, written_alone
 from tidemark.sources.tables import read_table
 
@@ -124,19 +127,22 @@ def most_shared(size: int, bitmap: bytes, other_size: int, other_bitmap: bytes)
     return min(size - a.bit_count() + both, other_size - b.bit_count() + both)
 
 
-def _set_table(docs: DataFrame, common: np.ndarray, wanted: np.ndarray | None = None) -> DataFrame:
-    """``doc_id, size, print, bitmap, items``: the fronts of all sets, or whole sets of the documents in marked cells."""
-    shared = docs.sparkSession.sparkContext.broadcast((common, wanted))
+def _set_table(docs: DataFrame, order: Broadcast, wanted: np.ndarray | None = None) -> DataFrame:
+    """``doc_id, size, print, bitmap, items``: the fronts of all sets, or whole sets of the documents in marked cells.
+
+    ``order`` holds how common words and shingles are.
+    """
+    marked = docs.sparkSession.sparkContext.broadcast(wanted)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common, wanted = shared.value
+        (common, ranks), wanted = order.value, marked.value
         for batch in batches:
             if wanted is not None:
                 ids = batch.column(0)
                 batch = batch.filter(pa.array(is_hit(wanted, ids.fill_null(0).to_numpy()) & ids.is_valid().to_numpy(zero_copy_only=False)))
             for at, n in slices(batch, batch.column(1)):
                 some = batch.slice(at, n)
-                values, sizes = shingles(*words(*text_bytes(some.column(1))), common)
+                values, sizes = shingles(*words(*text_bytes(some.column(1))), common, ranks)
                 kept = sizes if wanted is not None else np.minimum(prefix_length(sizes, MATCH_PERCENT), sizes)
                 ends = np.cumsum(sizes)
                 take = np.repeat(ends - sizes - (np.cumsum(kept) - kept), kept) + np.arange(kept.sum())
@@ -168,7 +174,7 @@ def _may_be_similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield batch.select(["doc", "other"]).filter(pa.array(kept, pa.bool_()))
 
 
-def _links(pairs: DataFrame, fronts: DataFrame, docs: DataFrame, common: np.ndarray) -> DataFrame:
+def _links(pairs: DataFrame, fronts: DataFrame, docs: DataFrame, order: Broadcast) -> DataFrame:
     """The ``doc, other`` pairs that are similar, as ``a, b``."""
     bitmaps = fronts.select("doc_id", "size", "bitmap").dropDuplicates(["doc_id"])
     own = bitmaps.toDF("doc", "size", "bitmap")
@@ -176,7 +182,7 @@ def _links(pairs: DataFrame, fronts: DataFrame, docs: DataFrame, common: np.ndar
     pairs = written(both.select("doc", "other", "size", "bitmap", "other_size", "other_bitmap").mapInArrow(_may_be_similar, "doc long, other long"), "likely-pairs")
     # Marked in a table of fixed size, which spares a join that would shuffle all texts.
     wanted = hit_cells(pairs.select(F.array("doc", "other").alias("items")), 1)
-    sets = written(_set_table(docs, common, wanted).select("doc_id", "items"), "shingle-sets").dropDuplicates(["doc_id"])
+    sets = written(_set_table(docs, order, wanted).select("doc_id", "items"), "shingle-sets").dropDuplicates(["doc_id"])
     trees = pairs.groupBy("other").agg(F.ceil(F.count("*") / TREE_SETS).alias("trees"))
     dealt = pairs.join(trees, "other").withColumn("tree", F.pmod(F.xxhash64("doc"), "trees"))
     filed = dealt.join(sets.select(F.col("doc_id").alias("doc"), "items"), "doc").groupBy("other", "tree").agg(F.collect_list("doc").alias("docs"), F.collect_list("items").alias("sets"))
@@ -194,8 +200,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 def _near_duplicates(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    common = word_counts(docs)
-    fronts = written(_set_table(docs, common), "shingle-fronts")
+    order = docs.sparkSession.sparkContext.broadcast((word_counts(docs), shingle_ranks(docs)))
+    fronts = written(_set_table(docs, order), "shingle-fronts")
     named = fronts.where("size > 0 AND doc_id IS NOT NULL")
     firsts = named.groupBy("print").agg(F.min("doc_id").alias("doc_id"))
     shared = only_repeated(named.select("doc_id", "size", "print", "items")).groupBy("print").agg(F.min(F.struct("doc_id", "size", "places", "items")).alias("f")).select("f.*")
@@ -210,14 +216,15 @@ def _near_duplicates(docs: DataFrame) -> DataFrame:
     # The first document it shares most with, and the very first one: two trials each.
     shares = early.groupBy("doc", F.col("first.doc").alias("other")).agg(F.count("*").alias("n"))
     trials = shares.groupBy("doc").agg(F.array(F.max_by("other", F.struct("n", "other")), F.min("other")).alias("others"))
-    linked = written(_links(trials.select("doc", F.explode("others").alias("other")), fronts, docs, common), "links")
+    linked = written(_links(trials.select("doc", F.explode("others").alias("other")), fronts, docs, order), "links")
     grouped = met.join(components(linked).select(F.col("node").alias("doc"), "component"), "doc", "left").withColumn("component", F.coalesce("component", "doc"))
-    under = Window.partitionBy("shingle")
-    apart = grouped.withColumns({"low": F.min("component").over(under), "high": F.max("component").over(under)}).where("low < high")
-    apart = written(apart.select("shingle", "doc", "size", "at", "component"), "apart")
-    rest = apart.alias("x").join(apart.alias("y"), F.expr("x.shingle = y.shingle AND x.doc < y.doc AND x.component != y.component"))
-    rest = rest.where(possible(F.col("x.size"), F.col("x.at"), F.col("y.size"), F.col("y.at"))).select(F.col("y.doc").alias("doc"), F.col("x.doc").alias("other"))
-    final = components(linked.union(_links(rest, fronts, docs, common))).select(F.col("node").alias("doc_id"), "component")
+    # Documents of the commonest component under a shingle need not meet each other, however many they are.
+    under = grouped.groupBy("shingle", "component").agg(F.count("*").alias("n")).groupBy("shingle")
+    under = under.agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("n")).where("n > 1").drop("n")
+    apart = written(grouped.select("shingle", "doc", "size", "at", "component").join(under, "shingle"), "apart")
+    rest = apart.where("component != main").alias("x").join(apart.alias("y"), F.expr("x.shingle = y.shingle AND x.component != y.component AND (y.component = y.main OR x.doc < y.doc)") & possible(F.col("x.size"), F.col("x.at"), F.col("y.size"), F.col("y.at")))
+    rest = rest.select(F.greatest("x.doc", "y.doc").alias("doc"), F.least("x.doc", "y.doc").alias("other"))
+    final = components(linked.union(_links(rest, fronts, docs, order))).select(F.col("node").alias("doc_id"), "component")
     names = firsts.select("print", "doc_id").join(final, "doc_id", "left").select("print", F.coalesce("component", "doc_id").alias("component"))
     found = fronts.select("doc_id", F.col("size").alias("n_shingles"), "print").join(names, "print", "left")
     return found.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
