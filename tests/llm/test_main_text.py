@@ -61,3 +61,13 @@ def test_template_of_undeclared_articles_is_deleted(spark):
     right += [(200, None, whole(story(1))), (201, "not a url", "One page"), (202, "https://a.example/x", ""), (203, "https://a.example/x", ""), (204, None, ""), (10, "https://a.example/news/10", "Declared")]
     assert sorted(found, key=str) == sorted(((*r, len(r[2])) for r in right), key=str)
     assert main_texts(table.limit(0)).collect() == []
+
+
+def test_text_beside_a_declared_article_is_told_from_the_template(spark):
+    # Made up for the test: a series whose articles share a line, with a headline above each article.
+    page = "<div>The Daily Example</div><h1>Part {0}</h1><article><p>A series in parts.</p><p>Part {0} tells of {1} things.</p></article><div>All rights reserved</div>"
+    rows = [(i, f"https://a.example/series/{i}", page.format(i, i * 7)) for i in range(10, 30)]
+    rows += [(50, "https://b.example/alone", page.format(50, 1)), (51, None, page.format(51, 1))]
+    found = {r["page_id"]: r["text"] for r in main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).coalesce(1).collect()}
+    right = {i: f"Part {i} A series in parts. Part {i} tells of {i * 7} things." for i in range(10, 30)}
+    assert found == right | {i: f"A series in parts. Part {i} tells of 1 things." for i in (50, 51)}

@@ -1,17 +1,19 @@
 """The main text of web pages, without what surrounds it.
 
 Most pages say in their markup what their article is, and what is a menu, notice, advert
-or comment. Their text is the article without such parts. On a page that declares no
-article, the markup still takes away what it marks, and the rest is told apart by page
-differencing: the page is paired with the page of its host whose URL path is nearest, the
-lines of both are aligned by their longest common subsequence, and shared lines, which
-belong to the template, are deleted. Pages that would keep next to nothing are copies of
-each other and not of a template, so the neighbour on the other side decides, and without
-one all lines stay.
-
-Only pages without a declared article are sorted by host and path, over as many tasks as
-the table needs, and each task holds three pages at a time. A page whose neighbours all
-lie in other tasks, at most two a task, keeps its lines.
+or comment. What the markup leaves open is told apart by page differencing: each page is
+paired with the page of its host whose URL path is nearest, the lines of both are aligned
+by their longest common subsequence, and shared lines, which belong to the template, are
+deleted. Lines of a declared article always stay, as pages of a series may share some of
+them. Text beside it, such as a headline above, is part of it if the neighbour has not got it.
+
+Pages that would keep next to nothing are copies of each other and not of a template, so
+the neighbour on the other side decides. Without one, a declared article stands alone, and
+a page that declares none keeps all lines. Pages with and without a declared article have
+different templates and are compared among themselves.
+
+Pages are sorted by host and path, over as many tasks as the table needs, and each task
+compares three pages at a time. The first and last page of a task have one neighbour there.
 
 A page without html, or whose html is empty or all markup, has an empty text. Pages without
 a URL have no neighbours. Repeated rows stay repeated. Broken markup is read as browsers do
@@ -33,11 +35,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.worktables import written
 from tidemark.sources.tables import read_table
 
 #: Least share of a page's text that must be left for the shared lines to count as a template.
 OWN_SHARE = 0.2
+#: Characters of text that a task passes on at a time.
+BATCH_CHARS = 1 << 20
 
 # Elements that start and end a line, by the HTML standard's default style sheet, and cells.
 BLOCKS = frozenset(
@@ -79,9 +82,12 @@ def _is_furniture(name: str, attributes: str, in_article: bool) -> bool:
     return False
 
 
-def page_lines(html: str) -> tuple[list[str], bool]:
-    """The lines of text that may belong to the article, and whether the page declares one."""
-    lines: dict[str, list[str]] = {"article": [], "main": [], "": []}
+def page_lines(html: str) -> tuple[list[str], bool, list[tuple[str, bool]]]:
+    """The lines of the article, or all lines if the page declares none, and whether it does.
+
+    The last part has all lines outside furniture in page order, and whether they lie in a declared article.
+    """
+    lines: list[tuple[str, str]] = []
     # Open elements with the part of the page they lie in; None is furniture.
     path: list[tuple[str, str | None]] = [("", "")]
     is_open: Counter[str] = Counter()
@@ -91,7 +97,7 @@ def page_lines(html: str) -> tuple[list[str], bool]:
         if pieces:
             line = " ".join(unescape("".join(pieces)).split())
             if line and part is not None:
-                lines[part].append(line)
+                lines.append((line, part))
             pieces.clear()
 
     def close(name: str) -> None:
@@ -129,8 +135,9 @@ def page_lines(html: str) -> tuple[list[str], bool]:
                     part = name
             path.append((name, part))
             is_open[name] += 1
-    declared = lines["article"] or lines["main"]
-    return declared or lines[""], bool(declared)
+    parts = {part for _, part in lines}
+    article = next((part for part in ("article", "main") if part in parts), "")
+    return [line for line, part in lines if part == article], bool(article), [(line, bool(article) and part == article) for line, part in lines]
 
 
 def shared_lines(own: list[str], other: list[str]) -> set[int]:
@@ -160,36 +167,43 @@ def shared_lines(own: list[str], other: list[str]) -> set[int]:
     return found
 
 
-def without_template(lines: list[str], neighbours: list[list[str]]) -> list[str]:
-    """Delete what a page shares with the first neighbour that is not a copy of it."""
+def without_template(lines: list[str], declared: list[bool], neighbours: list[list[str]]) -> list[str]:
+    """Delete what a page shares with the first neighbour that is not a copy of it, except its declared article."""
     for other in neighbours:
         shared = shared_lines(lines, other)
-        left = [line for i, line in enumerate(lines) if i not in shared]
-        if sum(map(len, left)) >= OWN_SHARE * sum(map(len, lines)):
-            return left
-    return lines
+        left = sum(len(line) for i, line in enumerate(lines) if i not in shared)
+        if left >= OWN_SHARE * sum(map(len, lines)):
+            return [line for i, line in enumerate(lines) if declared[i] or i not in shared]
+    return [line for line, own in zip(lines, declared, strict=True) if own] if any(declared) else lines
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = [page_lines(html.as_py() or "") for html in batch.column(2)]
-        text = pa.array([" ".join(lines) if declared or not lines else None for lines, declared in found], pa.string())
-        rest = pa.array([None if declared or not lines else lines for lines, declared in found], pa.list_(pa.string()))
-        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), text, rest], ["page_id", "url", "text", "lines"])
+        kind = pa.array(["declared" if declared else "open" if lines else "empty" for lines, declared, _ in found], pa.string())
+        lines = pa.array([[line for line, _ in page] for _, _, page in found], pa.list_(pa.string()))
+        own = pa.array([[own for _, own in page] for _, _, page in found], pa.list_(pa.bool_()))
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), kind, lines, own], ["page_id", "url", "kind", "lines", "declared"])
 
 
 def _difference(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts of pages that come in the order of their host and path."""
+    """Texts of pages that come in the order of their host, kind and path."""
     rows = (row for batch in batches for row in batch.to_pylist())
-    for _, pages in groupby(rows, key=lambda row: row["host"]):
+    done, held = [], 0
+    for _, pages in groupby(rows, key=lambda row: (row["host"], row["kind"])):
         before, page = None, next(pages)
         while page:
             after = next(pages, None)
             beside = [p for p in (before, after) if p and page["host"]]
             beside.sort(key=lambda p: -len(commonprefix([p["path"], page["path"]])))
-            text = " ".join(without_template(page["lines"], [p["lines"] for p in beside]))
-            yield pa.RecordBatch.from_pydict({"page_id": [page["page_id"]], "url": [page["url"]], "text": [text]}, SCHEMA)
+            text = " ".join(without_template(page["lines"], page["declared"], [p["lines"] for p in beside]))
+            done.append({"page_id": page["page_id"], "url": page["url"], "text": text})
+            held += len(text)
+            if held >= BATCH_CHARS or len(done) >= 1000:
+                yield pa.RecordBatch.from_pylist(done, SCHEMA)
+                done, held = [], 0
             before, page = page, after
+    yield pa.RecordBatch.from_pylist(done, SCHEMA)
 
 
 SCHEMA = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("text", pa.string())])
@@ -198,12 +212,11 @@ SCHEMA = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("text", pa.s
 def main_texts(pages: DataFrame) -> DataFrame:
     """``page_id, url, text, n_chars`` for every row of ``page_id, url, html``."""
     raw = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), F.col("html").cast("string"))
-    parsed = written(raw.mapInArrow(_parse, "page_id long, url string, text string, lines array<string>"), "page-lines")
-    address = lambda part: F.try_parse_url("url", F.lit(part))
-    undeclared = parsed.where("text IS NULL").select("page_id", "url", "lines", F.coalesce(F.lower(address("HOST")), F.lit("")).alias("host"), F.coalesce(address("PATH"), F.lit("")).alias("path"))
-    ordered = undeclared.repartitionByRange("host", "path", "page_id").sortWithinPartitions("host", "path", "page_id")
-    differenced = ordered.mapInArrow(_difference, "page_id long, url string, text string")
-    texts = parsed.where("text IS NOT NULL").select("page_id", "url", "text").unionByName(differenced)
+    parsed = raw.mapInArrow(_parse, "page_id long, url string, kind string, lines array<string>, declared array<boolean>")
+    address = lambda part: F.coalesce(F.try_parse_url("url", F.lit(part)), F.lit(""))
+    placed = parsed.withColumns({"host": F.lower(address("HOST")), "path": address("PATH")})
+    order = ["host", "kind", "path", "page_id"]
+    texts = placed.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_difference, "page_id long, url string, text string")
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
