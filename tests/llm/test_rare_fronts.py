@@ -19,3 +19,11 @@ def test_every_similar_pair_meets(spark):
     similar = {(a, b) for a in range(len(sets)) for b in range(a) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])}
     assert len(similar) > 50
     assert similar <= {(max(p), min(p)) for p in met}
+
+
+def test_whole_sets_are_not_shuffled(spark):
+    sets = [(i, sorted([*range(20), *range(1000 * i, 1000 * i + 20)])) for i in range(1, 9)]
+    fronts = shared_fronts(spark.createDataFrame(sets, "key long, items array<long>"), 80)
+    assert "Exchange" not in fronts._jdf.queryExecution().executedPlan().toString()
+    # Each set has more items of its own than a front takes.
+    assert fronts.count() == 0

@@ -120,7 +120,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     trials = shares.groupBy("key").agg(F.array(F.max_by("other", F.struct("n", "other")), F.min_by("other", "place")).alias("others"))
     matched = written(_verified(trials.select("key", F.explode("others").alias("other")), sets), "matched-lines").withColumn("near", F.lit(True))
     state = met.select("key", "place").distinct().join(matched, "key", "left").select("key", "place", F.coalesce("near", F.lit(False)).alias("near"))
-    fronts = written(shared_fronts(sets, MATCH_PERCENT).join(state, "key"), "shared-fronts")
+    fronts = written(shared_fronts(sets, MATCH_PERCENT, state), "shared-fronts")
     pairs = fronts.alias("x").join(fronts.alias("y"), F.expr("x.item = y.item AND NOT IF(x.place < y.place, y.near, x.near)") & may_match("x", "y", MATCH_PERCENT))
     rest = pairs.select(F.expr("IF(x.place < y.place, y.key, x.key)").alias("key"), F.expr("IF(x.place < y.place, x.key, y.key)").alias("other"))
     near = matched.union(_verified(rest, sets).withColumn("near", F.lit(True)))
@@ -135,9 +135,10 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """
     keyed = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).withColumn("doc", F.xxhash64("doc_id", "text"))
     gone = written_alone(lambda: repeated_lines(keyed.select("doc_id", "text", "doc")).groupBy("doc").agg(F.collect_set("line").alias("gone")), "repeated-lines")
-    lines = F.split("text", "\n", -1)
-    kept = F.filter(lines, lambda _, i: ~F.array_contains("gone", i))
-    cut = keyed.join(gone, "doc", "left").withColumn("left", F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")))
+    text = F.col("row.text").cast("string")
+    kept = F.filter(F.split(text, "\n", -1), lambda _, i: ~F.array_contains("gone", i))
+    # Each text is moved once, in its row.
+    cut = keyed.select("row", "doc").join(gone, "doc", "left").withColumn("left", F.when(F.col("gone").isNull(), text).otherwise(F.array_join(kept, "\n")))
     cut = cut.where(F.col("gone").isNull() | F.col("left").rlike(r"[^ \t-\r]"))
     columns = {c: F.col("row")[c] for c in docs.columns} | {"text": F.col("left")}
     if "n_chars" in columns:
