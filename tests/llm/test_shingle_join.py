@@ -113,3 +113,23 @@ def test_a_passage_of_many_texts_pairs_none_of_them(spark, monkeypatch):
     found = near_duplicates(spark.createDataFrame(docs, "doc_id long, text string"))
     assert all(r["doc_id"] == r["component_id"] for r in found.collect())
     assert made["shared-shingles"] < 300 and made["apart"] < 300
+
+
+def test_shingles_that_occur_once_are_not_compared(spark, monkeypatch):
+    pick = random.Random(4)
+    common = [f"w{i}" for i in range(60)]
+    passage = " ".join(pick.choices(common, k=40))
+    texts = [(i, " ".join(pick.choices(common, k=80)) + " " + passage) for i in range(50)]
+    fronts = []
+
+    def kept(df, label):
+        table = written(df, label)
+        if label == "shingle-fronts":
+            fronts.extend(table.select("items").collect())
+        return table
+
+    monkeypatch.setattr(shingle_join, "written", kept)
+    found = near_duplicates(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert all(r["component_id"] == r["doc_id"] for r in found)
+    # All words are common, but each text has more shingles of its own than a front takes.
+    assert [len(r["items"]) for r in fronts] == [0] * len(texts)

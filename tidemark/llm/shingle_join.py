@@ -6,7 +6,7 @@ sets is at least ``MATCH_PERCENT``, and linked documents form components.
 
 All sets follow one global order, rare shingles first, by their counts in a table of
 fixed size. A document is filed under the shingles at the front of its set, one of which
-any partner must share. Those that no other front holds are left out before anything is
+any partner must share. Those that no other document holds are left out before anything is
 shuffled. A passage that many documents share comes last and brings none of them together.
 
 Most documents that share a shingle are not similar. A bitmap of each set, of two to
@@ -41,7 +41,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.components import components
 from tidemark.llm.repeated_items import hit_cells, is_hit, only_repeated
-from tidemark.llm.shingles import prefix_length, set_fingerprint, shingle_ranks, shingles, slices, text_bytes, word_counts, words
+from tidemark.llm.shingles import occur_once, prefix_length, set_fingerprint, shingle_ranks, shingles, slices, text_bytes, word_counts, words
 from tidemark.llm.worktables import written, written_alone
 from tidemark.sources.tables import read_table
 
@@ -128,9 +128,10 @@ def most_shared(size: int, bitmap: bytes, other_size: int, other_bitmap: bytes)
 
 
 def _set_table(docs: DataFrame, order: Broadcast, wanted: np.ndarray | None = None) -> DataFrame:
-    """``doc_id, size, print, bitmap, items``: the fronts of all sets, or whole sets of the documents in marked cells.
+    """``doc_id, size, print, bitmap, alone, items``: the fronts of all sets, or whole sets of the documents in marked cells.
 
-    ``order`` holds how common words and shingles are.
+    ``order`` holds how common words and shingles are. Fronts come without their first
+    ``alone`` shingles, which occur once in the corpus.
     """
     marked = docs.sparkSession.sparkContext.broadcast(wanted)
 
@@ -143,13 +144,18 @@ def _set_table(docs: DataFrame, order: Broadcast, wanted: np.ndarray | None = No
             for at, n in slices(batch, batch.column(1)):
                 some = batch.slice(at, n)
                 values, sizes = shingles(*words(*text_bytes(some.column(1))), common, ranks)
-                kept = sizes if wanted is not None else np.minimum(prefix_length(sizes, MATCH_PERCENT), sizes)
                 ends = np.cumsum(sizes)
-                take = np.repeat(ends - sizes - (np.cumsum(kept) - kept), kept) + np.arange(kept.sum())
+                alone, kept = np.zeros_like(sizes), sizes
+                if wanted is None:
+                    front = np.minimum(prefix_length(sizes, MATCH_PERCENT), sizes)
+                    once = np.append(0, np.cumsum(occur_once(values)))
+                    alone = np.minimum(once[ends] - once[ends - sizes], front)
+                    kept = front - alone
+                take = np.repeat(ends - sizes + alone - (np.cumsum(kept) - kept), kept) + np.arange(kept.sum())
                 items = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(kept)).astype(np.int32)), pa.array(values[take].view(np.int64)))
-                yield pa.RecordBatch.from_arrays([some.column(0), pa.array(sizes), pa.array(set_fingerprint(values, sizes).view(np.int64)), set_bitmaps(values, sizes), items], ["doc_id", "size", "print", "bitmap", "items"])
+                yield pa.RecordBatch.from_arrays([some.column(0), pa.array(sizes), pa.array(set_fingerprint(values, sizes).view(np.int64)), set_bitmaps(values, sizes), pa.array(alone), items], ["doc_id", "size", "print", "bitmap", "alone", "items"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, size long, print long, bitmap binary, items array<long>")
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, size long, print long, bitmap binary, alone long, items array<long>")
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -204,8 +210,8 @@ def _near_duplicates(docs: DataFrame) -> DataFrame:
     fronts = written(_set_table(docs, order), "shingle-fronts")
     named = fronts.where("size > 0 AND doc_id IS NOT NULL")
     firsts = named.groupBy("print").agg(F.min("doc_id").alias("doc_id"))
-    shared = only_repeated(named.select("doc_id", "size", "print", "items")).groupBy("print").agg(F.min(F.struct("doc_id", "size", "places", "items")).alias("f")).select("f.*")
-    filed = shared.select(F.col("doc_id").alias("doc"), "size", F.explode(F.arrays_zip("places", "items")).alias("e")).select("doc", "size", F.col("e.places").alias("at"), F.col("e.items").alias("shingle"))
+    shared = only_repeated(named.select("doc_id", "size", "print", "alone", "items")).groupBy("print").agg(F.min(F.struct("doc_id", "size", "alone", "places", "items")).alias("f")).select("f.*")
+    filed = shared.select(F.col("doc_id").alias("doc"), "size", "alone", F.explode(F.arrays_zip("places", "items")).alias("e")).select("doc", "size", (F.col("alone") + F.col("e.places")).alias("at"), F.col("e.items").alias("shingle"))
     entry = F.struct("doc", "size", "at")
     several = filed.groupBy("shingle").agg(F.min(entry).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     met = written(filed.join(several, "shingle"), "shared-shingles")
